@@ -11,6 +11,7 @@ from inkwell.operators.split import split_column
 from inkwell.plans.common import PIXELS, named_samples, samples, square_samples
 from inkwell.session import read_table, run_dir
 from inkwell.sinks.text import libsvm_line, sample_line, write_lines
+from inkwell.sources.samples_sql import KEPT_SAMPLES_SQL, VALID_LINES_SQL
 from inkwell.sources.samples import (
     classify_lines,
     first_valid_per_name,
@@ -144,3 +145,79 @@ def libsvm_roundtrip(spark: SparkSession, root: str, out: str | None = None) ->
     back = spark.read.format("libsvm").option("numFeatures", PIXELS).load(target)
     dense = vector_to_array(F.col("features"))
     return back.select(libsvm_line(F.col("label"), dense).alias("line"), "label", dense.alias("features"))
+
+
+# Reference SQL (DuckDB) of the queries above, over the raw tables.
+PARSE_SAMPLES_UNSCALED_SQL = f"SELECT name, label, features FROM ({KEPT_SAMPLES_SQL})"
+
+PARSE_NAMED_SAMPLES_SQL = f"""
+SELECT name, label, list_transform(features, lambda x: x / 255.0) AS features FROM ({KEPT_SAMPLES_SQL})
+"""
+
+PARSE_SAMPLES_UNNAMED_SQL = f"SELECT label, features FROM ({KEPT_SAMPLES_SQL})"
+
+COUNT_SAMPLES_SQL = f"""
+SELECT count(*) AS samples, count(*) FILTER (WHERE len(features) = 400) AS square_400 FROM ({KEPT_SAMPLES_SQL})
+"""
+
+CLASS_BALANCE_SQL = f"""
+WITH k AS (
+  SELECT CASE WHEN starts_with(file, 'train/') THEN 'train' WHEN starts_with(file, 'test/') THEN 'test'
+              ELSE 'other' END AS split, label
+  FROM ({KEPT_SAMPLES_SQL})
+)
+SELECT split, label, count(*) AS samples,
+       count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM k GROUP BY split, label
+"""
+
+SAMPLE_LINE_QUALITY_REPORT_SQL = f"""
+WITH l AS (SELECT file, count(*) AS lines FROM sample_lines GROUP BY file),
+     v AS (SELECT file, count(*) AS valid FROM ({VALID_LINES_SQL}) GROUP BY file),
+     k AS (SELECT file, count(*) AS kept FROM ({KEPT_SAMPLES_SQL}) GROUP BY file)
+SELECT l.file, l.lines, coalesce(v.valid, 0) AS valid, coalesce(k.kept, 0) AS kept
+FROM l LEFT JOIN v USING (file) LEFT JOIN k USING (file)
+"""
+
+DUPLICATE_SAMPLE_REPORT_SQL = f"""
+WITH v AS (
+  SELECT name, label, list_transform(string_split(clean, ' ')[3:], lambda x: CAST(x AS DOUBLE)) AS pixels
+  FROM ({VALID_LINES_SQL})
+)
+SELECT name, count(*) AS lines, count(DISTINCT (label, pixels)) AS distinct_contents,
+       count(DISTINCT label) AS distinct_labels
+FROM v GROUP BY name HAVING count(*) > 1
+"""
+
+BINARIZE_SQL = f"""
+SELECT name, list_transform(features, lambda x: CASE WHEN x > 10 THEN 1.0 ELSE 0.0 END) AS binary
+FROM ({KEPT_SAMPLES_SQL})
+"""
+
+ONE_VS_ALL_LABELS_SQL = f"""
+SELECT name, CASE WHEN label = 6 THEN 1.0 ELSE 0.0 END AS label,
+       list_transform(features, lambda x: x / 255.0) AS features
+FROM ({KEPT_SAMPLES_SQL})
+"""
+
+WRITE_SAMPLE_TEXT_SQL = f"""
+SELECT name,
+       name || ' ' || CAST(CAST(label AS BIGINT) AS VARCHAR) || ' ' ||
+       array_to_string(list_transform(features, lambda x: CAST(CAST(x AS BIGINT) AS VARCHAR)), ' ') AS line
+FROM ({KEPT_SAMPLES_SQL})
+"""
+
+LIBSVM_ROUNDTRIP_SQL = f"""
+WITH k AS (SELECT label, features FROM ({KEPT_SAMPLES_SQL}) WHERE len(features) = 400),
+     p AS (
+  SELECT label, features,
+         list_filter(list_transform(range(1, 401), lambda i:
+             CASE WHEN features[i] <> 0 THEN CAST(i AS VARCHAR) || ':' || CAST(CAST(features[i] AS BIGINT) AS VARCHAR) END),
+           lambda s: s IS NOT NULL) AS pairs
+  FROM k)
+SELECT CASE WHEN len(pairs) > 0
+            THEN CAST(CAST(label AS BIGINT) AS VARCHAR) || ' ' || array_to_string(pairs, ' ')
+            ELSE CAST(CAST(label AS BIGINT) AS VARCHAR) END AS line,
+       label, features
+FROM p
+"""
