@@ -214,3 +214,116 @@ def area_under_roc_binned(spark: SparkSession, root: str, bins: int = 1000) -> D
     )
     area = F.sum((F.col("x") - F.col("x0")) * (F.col("y") + F.col("y0")) / 2)
     return seg.agg(F.when(F.first("P") * F.first("N") > 0, area).alias("auc"))
+
+
+# Reference SQL (DuckDB) of the reports above, over the raw tables.
+EVALUATED_ROWS_SQL = """
+SELECT DISTINCT name, label, predictedLabel, prediction, probability,
+       TRY_CAST(predictedLabel AS DOUBLE) AS predicted
+FROM prediction_rows WHERE label IS NOT NULL
+"""
+
+OVERALL_METRICS_SQL = f"""
+SELECT count(*) AS rows,
+       avg(CASE WHEN predicted = label THEN 1.0 ELSE 0.0 END) AS accuracy,
+       1 - avg(CASE WHEN predicted = label THEN 1.0 ELSE 0.0 END) AS test_error
+FROM ({EVALUATED_ROWS_SQL})
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+SELECT label, predicted, count(*) AS count FROM ({EVALUATED_ROWS_SQL}) GROUP BY label, predicted
+"""
+
+CLASS_METRICS_SQL = f"""
+WITH e AS ({EVALUATED_ROWS_SQL}),
+     n AS (SELECT count(*) AS n FROM e),
+     c AS (SELECT label, count(*) AS support,
+                  sum(CASE WHEN predicted = label THEN 1 ELSE 0 END) AS tp FROM e GROUP BY label),
+     f AS (SELECT predicted AS label, count(*) AS fp FROM e
+           WHERE predicted IS NOT NULL AND predicted <> label GROUP BY predicted),
+     m AS (SELECT c.label, c.support, CAST(c.tp AS DOUBLE) AS tp, CAST(coalesce(f.fp, 0) AS DOUBLE) AS fp, n.n
+           FROM c LEFT JOIN f ON c.label = f.label CROSS JOIN n),
+     r AS (SELECT label, support,
+                  CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+                  CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall,
+                  CASE WHEN n - support = 0 THEN 0.0 ELSE fp / (n - support) END AS fpr
+           FROM m)
+SELECT label, support, precision, recall, fpr,
+       CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM r
+"""
+
+WEIGHTED_METRICS_SQL = f"""
+SELECT sum(precision * support) / sum(support) AS weighted_precision,
+       sum(recall * support) / sum(support) AS weighted_recall,
+       sum(fpr * support) / sum(support) AS weighted_fpr,
+       sum(f1 * support) / sum(support) AS weighted_f1
+FROM ({CLASS_METRICS_SQL})
+"""
+
+MISCLASSIFIED_ROWS_SQL = f"""
+SELECT name, label, predicted FROM ({EVALUATED_ROWS_SQL}) WHERE predicted IS DISTINCT FROM label
+"""
+
+RANK_CONFUSIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, label, predicted) AS INTEGER) AS rank, label, predicted, count
+FROM (SELECT label, predicted, count(*) AS count FROM ({MISCLASSIFIED_ROWS_SQL}) GROUP BY label, predicted)
+QUALIFY rank <= 20
+"""
+
+TOTAL_ERRORS_SQL = f"SELECT count(*) AS errors FROM ({MISCLASSIFIED_ROWS_SQL})"
+
+DISTINCT_LABEL_PAIRS_SQL = """
+SELECT DISTINCT label, predictedLabel FROM prediction_rows WHERE label IS NOT NULL
+"""
+
+DECODE_LABELS_SQL = """
+SELECT r.name, r.prediction, i.predictedLabel AS decoded
+FROM prediction_rows r LEFT JOIN label_index i ON r.prediction = i.prediction
+"""
+
+PREVIEW_PREDICTIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY name, probability NULLS FIRST, predictedLabel, prediction,
+                                      label NULLS FIRST) AS INTEGER) AS position,
+       name, predictedLabel, prediction
+FROM (SELECT DISTINCT * FROM prediction_rows)
+QUALIFY position <= 20
+"""
+
+CLASS_SIX_SCORES_SQL = f"""
+SELECT CASE WHEN label = 6 THEN 1 ELSE 0 END AS positive,
+       CAST(string_split(regexp_replace(probability, '[\\[\\]\\s]', '', 'g'), ',')[j + 1] AS DOUBLE) AS score
+FROM ({EVALUATED_ROWS_SQL}) e,
+     (SELECT CAST(min(prediction) AS INTEGER) AS j FROM label_index WHERE predictedLabel = '6.0') p
+WHERE probability IS NOT NULL
+"""
+
+ROC_POINTS_SQL = f"""
+WITH s AS ({CLASS_SIX_SCORES_SQL}),
+     g AS (SELECT score, sum(positive) AS pos, sum(1 - positive) AS neg FROM s GROUP BY score),
+     t AS (SELECT sum(pos) AS P, sum(neg) AS N FROM g),
+     c AS (SELECT score, sum(pos) OVER (ORDER BY score DESC) AS tp, sum(neg) OVER (ORDER BY score DESC) AS fp FROM g)
+SELECT score AS threshold, tp, fp, P, N,
+       CASE WHEN N = 0 THEN 0.0 ELSE fp / N END AS fpr,
+       CASE WHEN P = 0 THEN 0.0 ELSE tp / P END AS tpr
+FROM c CROSS JOIN t
+"""
+
+ROC_CURVE_SQL = f"SELECT threshold, fpr, tpr FROM ({ROC_POINTS_SQL})"
+
+BEST_THRESHOLD_SQL = f"""
+WITH r AS (
+  SELECT threshold,
+         CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+         CASE WHEN P = 0 THEN 0.0 ELSE tp / P END AS recall
+  FROM ({ROC_POINTS_SQL}))
+SELECT threshold, precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM r ORDER BY f1 DESC, threshold DESC LIMIT 1
+"""
+
+AREA_UNDER_ROC_SQL = f"""
+WITH s AS ({CLASS_SIX_SCORES_SQL})
+SELECT avg(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END) AS auc
+FROM s p JOIN s n ON p.positive = 1 AND n.positive = 0
+"""

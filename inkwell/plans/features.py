@@ -165,3 +165,106 @@ def pca_project(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     vec = rows.select("name", array_to_vector("features").alias("v"))
     model = PCA(k=k, inputCol="v", outputCol="p").fit(vec)
     return model.transform(vec).select("name", vector_to_array("p").alias("pca"))
+
+
+# Reference SQL (DuckDB) of the queries above, over the raw tables.
+APPEND_ELEMENT_SQL = """
+SELECT name, family, CASE WHEN features IS NOT NULL THEN list_append(features, 100.0) END AS extended
+FROM feature_rows
+"""
+
+VECTOR_ELEMENT_SQL = """
+SELECT {'name': name, 'family': family} AS pair, features[1] AS first FROM feature_rows
+"""
+
+L2_NORMALIZE_SQL = """
+SELECT name,
+       CASE WHEN n = 0 THEN features ELSE list_transform(features, lambda x: x / n) END AS normalized
+FROM (SELECT name, features, sqrt(list_sum(list_transform(features, lambda x: x * x))) AS n
+      FROM feature_rows WHERE family = 'expectation')
+"""
+
+MINMAX_SCALE_SQL = """
+WITH r AS (SELECT row_number() OVER () AS rid, name, features FROM feature_rows
+           WHERE family = 'convolution' AND features IS NOT NULL),
+     e AS (SELECT rid, name, i, features[i] AS x FROM r, range(1, len(features) + 1) t(i)),
+     b AS (SELECT i, min(x) AS lo, max(x) AS hi FROM e GROUP BY i)
+SELECT name, list(CASE WHEN hi = lo THEN 0.5 ELSE (x - lo) / (hi - lo) END ORDER BY e.i) AS scaled
+FROM e JOIN b USING (i) GROUP BY rid, name
+"""
+
+INDEX_FEATURES_SQL = """
+WITH r AS (SELECT row_number() OVER () AS rid, name, features FROM feature_rows
+           WHERE family = 'projection' AND features IS NOT NULL),
+     e AS (SELECT rid, name, i, features[i] AS x FROM r, range(1, len(features) + 1) t(i)),
+     d AS (SELECT DISTINCT i, x FROM e),
+     c AS (SELECT i, count(*) AS k FROM d GROUP BY i),
+     rk AS (SELECT i, x, CAST(row_number() OVER (PARTITION BY i ORDER BY CASE WHEN x = 0 THEN 0 ELSE 1 END, x) - 1
+                              AS DOUBLE) AS ix FROM d)
+SELECT name, list(CASE WHEN c.k <= 2 THEN rk.ix ELSE e.x END ORDER BY e.i) AS indexed
+FROM e JOIN c USING (i) JOIN rk USING (i, x) GROUP BY rid, name
+"""
+
+INDEX_LABELS_SQL = """
+SELECT label, frequency, CAST(row_number() OVER (ORDER BY frequency DESC, label) - 1 AS DOUBLE) AS index
+FROM (SELECT CAST(label AS VARCHAR) AS label, count(*) AS frequency FROM feature_rows
+      WHERE family = 'expectation' GROUP BY 1)
+"""
+
+CONCAT_VECTORS_SQL = """
+WITH d AS (SELECT DISTINCT name, label, family, features FROM feature_rows
+           WHERE family IN ('expectation', 'projection'))
+SELECT name, list_concat(max(features) FILTER (WHERE family = 'expectation'),
+                         max(features) FILTER (WHERE family = 'projection')) AS features
+FROM d GROUP BY name
+HAVING count(*) FILTER (WHERE family = 'expectation') = 1 AND count(*) FILTER (WHERE family = 'projection') = 1
+   AND count(*) FILTER (WHERE features IS NULL) = 0
+"""
+
+JOIN_FEATURE_FAMILIES_SQL = """
+SELECT e.name, e.label,
+       CASE WHEN e.features IS NULL OR p.features IS NULL OR c.features IS NULL THEN NULL
+            ELSE list_concat(list_concat(e.features, p.features), c.features) END AS features
+FROM feature_rows e
+JOIN feature_rows p ON p.name = e.name AND p.family = 'projection'
+JOIN feature_rows c ON c.name = e.name AND c.family = 'convolution'
+WHERE e.family = 'expectation'
+"""
+
+FEATURE_KEY_CHECK_SQL = """
+SELECT name, count(*) FILTER (WHERE family = 'expectation') AS expectation_rows,
+       count(*) FILTER (WHERE family = 'projection') AS projection_rows,
+       count(*) FILTER (WHERE family = 'convolution') AS convolution_rows,
+       count(DISTINCT label) AS distinct_labels
+FROM feature_rows GROUP BY name
+HAVING expectation_rows <> 1 OR projection_rows <> 1 OR convolution_rows <> 1 OR distinct_labels > 1
+"""
+
+READ_FEATURE_FAMILY_SQL = """
+SELECT name, label, features AS projection FROM feature_rows WHERE family = 'projection'
+"""
+
+MERGE_PARQUET_SCHEMAS_SQL = """
+SELECT name, label,
+       CASE WHEN family = 'expectation' THEN features END AS expectation,
+       CASE WHEN family = 'projection' THEN features END AS projection,
+       CASE WHEN family = 'convolution' THEN features END AS convolution,
+       family
+FROM feature_rows
+"""
+
+FILTER_FAMILY_PARTITION_SQL = """
+SELECT name, label, features AS vector FROM feature_rows WHERE family = 'convolution'
+"""
+
+UPSERT_FEATURE_TABLE_SQL = """
+WITH batches AS (
+  SELECT DISTINCT 1 AS batch, name, family, label, features FROM feature_rows
+  WHERE regexp_matches(name, '[02468]\\.bmp$')
+  UNION ALL
+  SELECT DISTINCT 2 AS batch, name, family, label, features FROM feature_rows
+)
+SELECT name, family, label, features FROM batches
+QUALIFY row_number() OVER (PARTITION BY name, family
+                           ORDER BY batch DESC, label DESC, features IS NOT NULL DESC, features DESC) = 1
+"""
