@@ -13,6 +13,8 @@ from inkwell.functions.projection import with_projection_features
 from inkwell.operators.stages import ArrayAssembler, BlockConvolution
 from inkwell.plans.common import PIXELS, SIDE, samples, square_samples, training
 from inkwell.session import run_dir
+from inkwell.functions.features_sql import block_convolution_sql, filter_sql, projection_sql, scaled_concat_sql
+from inkwell.sources.samples_sql import KEPT_SAMPLES_SQL
 
 
 def filter_images(spark: SparkSession, root: str, kernel_name: str = "sobelV3x3") -> DataFrame:
@@ -93,3 +95,31 @@ def convolution_feature_job(spark: SparkSession, root: str, k: int = 60, out: st
     feats.filter(is_train).drop("file").write.mode("overwrite").parquet(f"{target}/train")
     feats.filter(~is_train).drop("file").write.mode("overwrite").parquet(f"{target}/test")
     return spark.read.parquet(f"{target}/train").unionByName(spark.read.parquet(f"{target}/test"))
+
+
+# Reference SQL (DuckDB) of the per-image queries, over the raw tables.
+_SQUARE = f"SELECT * FROM ({KEPT_SAMPLES_SQL}) WHERE len(features) = 400"
+
+FILTER_IMAGES_SQL = f"SELECT name, {filter_sql(kernel('sobelV3x3'), SIDE)} AS filtered FROM ({_SQUARE})"
+
+BLOCK_CONVOLUTION_SQL = f"""
+SELECT name, {block_convolution_sql(kernel('emboss3x3'), SIDE, 5)} AS convolution FROM ({_SQUARE})
+"""
+
+FILTER_BANK_SQL = "SELECT name, " + ", ".join(
+    f"{block_convolution_sql(kernel(k), SIDE, 5)} AS {_bank_column(k)}" for k in FILTER_BANK
+) + f" FROM ({_SQUARE})"
+
+_COUNTS = "SELECT *, {} AS col, {} AS row, {} AS symx, {} AS symy FROM ({})"
+
+PROJECTION_FEATURES_SQL = (
+    f"SELECT name, {scaled_concat_sql('col', 'row', 'symx', 'symy')} AS projection FROM ("
+    + _COUNTS.format(*projection_sql(), KEPT_SAMPLES_SQL)
+    + ")"
+)
+
+PROJECTION_FEATURE_JOB_SQL = (
+    f"SELECT name, label, {scaled_concat_sql('col', 'row', 'symx', 'symy')} AS projection FROM ("
+    + _COUNTS.format(*projection_sql(), _SQUARE)
+    + ")"
+)

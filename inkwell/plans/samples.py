@@ -11,6 +11,7 @@ from inkwell.operators.split import split_column
 from inkwell.plans.common import PIXELS, named_samples, samples, square_samples
 from inkwell.session import read_table, run_dir
 from inkwell.sinks.text import libsvm_line, sample_line, write_lines
+from inkwell.functions.features_sql import projection_sql, scaled_concat_sql
 from inkwell.sources.samples_sql import KEPT_SAMPLES_SQL, VALID_LINES_SQL
 from inkwell.sources.samples import (
     classify_lines,
@@ -221,3 +222,10 @@ SELECT CASE WHEN len(pairs) > 0
        label, features
 FROM p
 """
+
+COUNT_DISTINCT_VECTORS_SQL = f"""
+SELECT count(*) AS samples, count(DISTINCT features) AS distinct_pixels,
+       count(DISTINCT {scaled_concat_sql('col', 'row', 'symx', 'symy')}) AS distinct_projections
+FROM (SELECT *, {{}} AS col, {{}} AS row, {{}} AS symx, {{}} AS symy
+      FROM ({KEPT_SAMPLES_SQL}) WHERE len(features) = 400)
+""".format(*projection_sql())

@@ -9,6 +9,7 @@ from inkwell.functions.vectors import l2_normalize
 from inkwell.operators.stages import ExpectationScaler, ExpectationScalerModel
 from inkwell.plans.common import PIXELS, samples, square_samples, testing, training
 from inkwell.session import run_dir
+from inkwell.sources.samples_sql import KEPT_SAMPLES_SQL
 
 
 def fit_templates(train: DataFrame, threshold: float = 0.0) -> ExpectationScalerModel:
@@ -88,3 +89,62 @@ def expectation_feature_job(spark: SparkSession, root: str, out: str | None = No
     target = out or f"{run_dir(spark, 'expectation_features')}/expectation"
     feats.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# Reference SQL (DuckDB) of the template queries, over the raw tables.
+SQUARE_SAMPLES_SQL = f"SELECT * FROM ({KEPT_SAMPLES_SQL}) WHERE len(features) = 400"
+
+CLASS_TEMPLATES_SQL = f"""
+WITH train AS (SELECT * FROM ({SQUARE_SAMPLES_SQL}) WHERE starts_with(file, 'train/')),
+     n AS (SELECT label, count(*) AS images FROM train GROUP BY label),
+     e AS (SELECT label, i, features[i] AS x FROM train, range(1, 401) t(i)),
+     f AS (SELECT label, i, count(*) FILTER (WHERE x <> 0) AS nz FROM e GROUP BY label, i)
+SELECT label, images,
+       list(CASE WHEN nz / images > 0 THEN nz / images ELSE 0.0 END ORDER BY i) AS template
+FROM f JOIN n USING (label) GROUP BY label, images
+"""
+
+TEMPLATE_CELLS_SQL = f"""
+SELECT label, i, template[i] AS t FROM ({CLASS_TEMPLATES_SQL}), range(1, 401) r(i)
+"""
+
+EXPECTATION_SCORES_SQL = f"""
+WITH s AS (
+  SELECT q.name, c.label, sum(c.t * q.features[c.i]) AS score
+  FROM ({SQUARE_SAMPLES_SQL}) q CROSS JOIN ({TEMPLATE_CELLS_SQL}) c
+  GROUP BY q.name, c.label)
+SELECT name, list(score ORDER BY label) AS scores FROM s GROUP BY name
+"""
+
+TEMPLATE_PREDICTIONS_SQL = f"""
+WITH q AS (SELECT name, label, file, features FROM ({SQUARE_SAMPLES_SQL}) WHERE starts_with(file, 'test/')),
+     s AS (
+  SELECT q.name, q.label AS actual, q.file, c.label AS cls, sum(c.t * q.features[c.i]) AS score
+  FROM q CROSS JOIN ({TEMPLATE_CELLS_SQL}) c
+  GROUP BY q.name, q.label, q.file, c.label),
+     z AS (SELECT *, sqrt(sum(score * score) OVER (PARTITION BY name)) AS norm FROM s),
+     w AS (SELECT name, actual, file, cls, CASE WHEN norm = 0 THEN score ELSE score / norm END AS ns FROM z)
+SELECT name, actual AS label, file, cls AS predicted, ns AS score FROM w
+QUALIFY row_number() OVER (PARTITION BY name ORDER BY ns DESC, cls) = 1
+"""
+
+TEMPLATE_CONFUSION_SQL = f"""
+SELECT label, predicted, count(*) AS count, avg(score) AS mean_score
+FROM ({TEMPLATE_PREDICTIONS_SQL}) GROUP BY label, predicted
+"""
+
+NEAREST_TEMPLATE_ACCURACY_SQL = f"""
+SELECT file, count(*) AS samples, count(*) FILTER (WHERE predicted = label) AS correct,
+       count(*) FILTER (WHERE predicted = label) / count(*) AS accuracy
+FROM ({TEMPLATE_PREDICTIONS_SQL}) GROUP BY file
+"""
+
+EXPECTATION_FEATURE_JOB_SQL = f"""
+WITH s AS (
+  SELECT q.name, q.label AS actual, c.label AS cls, sum(c.t * q.features[c.i]) AS score
+  FROM ({SQUARE_SAMPLES_SQL}) q CROSS JOIN ({TEMPLATE_CELLS_SQL}) c
+  GROUP BY q.name, q.label, c.label),
+     z AS (SELECT *, sqrt(sum(score * score) OVER (PARTITION BY name)) AS norm FROM s)
+SELECT name, actual AS label, list(CASE WHEN norm = 0 THEN score ELSE score / norm END ORDER BY cls) AS expectation
+FROM z GROUP BY name, actual
+"""
