@@ -17,6 +17,7 @@ from inkwell.sources.bitmaps import bitmap_reject_reason, decode_bitmaps as deco
 from inkwell.sources.files import folder_of
 from inkwell.sources.idx import pair_records, read_images, read_labels, unpaired_report
 from inkwell.sources.labels import attach, label_table
+from inkwell.sources import binary_sql as B
 from inkwell.sources.raw import decode_raw, raw_reject_reason
 
 
@@ -292,3 +293,171 @@ def export_pixel_grid(spark: SparkSession, root: str, out: str | None = None) ->
     return grids.select("name", F.posexplode("lines").alias("row", "line")).select(
         "name", F.col("row").cast("int").alias("row"), "line"
     )
+
+
+# Reference SQL (DuckDB) of the ingestion queries, over the raw tables.
+READ_LABEL_TABLE_SQL = r"""
+WITH p AS (SELECT file, line_no, string_split(line, ',') AS f FROM label_lines),
+     v AS (SELECT file, line_no, trim(f[1], chr(32) || chr(9)) AS name, f[2] AS lab FROM p WHERE len(f) >= 2)
+SELECT name, CAST(lab AS INTEGER) AS label FROM v
+WHERE name <> '' AND regexp_full_match(lab, '[+-]?[0-9]+') AND TRY_CAST(lab AS INTEGER) IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY name ORDER BY file, line_no) = 1
+"""
+
+DECODE_RAW_IMAGES_SQL = f"""
+SELECT path, {B.file_name('path')} AS name, {B.unsigned_bytes('content')} AS pixels
+FROM (SELECT DISTINCT path, content FROM raw_images)
+WHERE NOT starts_with({B.file_name('path')}, '.')
+"""
+
+ATTACH_LABELS_SQL = f"""
+SELECT d.path, d.name, coalesce(l.label, -1) AS label
+FROM ({DECODE_RAW_IMAGES_SQL}) d LEFT JOIN ({READ_LABEL_TABLE_SQL}) l ON d.name = l.name
+"""
+
+INGEST_RAW_FOLDER_SQL = f"""
+SELECT d.path, d.name, coalesce(l.label, -1) AS label, d.pixels,
+       d.name || ' ' || CAST(coalesce(l.label, -1) AS VARCHAR) || ' ' ||
+       array_to_string(list_transform(d.pixels, lambda x: CAST(x AS VARCHAR)), ' ') AS line
+FROM ({DECODE_RAW_IMAGES_SQL}) d LEFT JOIN ({READ_LABEL_TABLE_SQL}) l ON d.name = l.name
+WHERE len(d.pixels) = 400
+"""
+
+PARTITION_IMAGES_BY_LABEL_SQL = f"""
+SELECT label, name, pixels FROM ({INGEST_RAW_FOLDER_SQL})
+QUALIFY row_number() OVER (PARTITION BY name ORDER BY path) = 1
+"""
+
+_IDX_IMAGE_HEADERS = f"""
+SELECT path, hx, octet_length(content) AS n,
+       regexp_replace({B.file_name('path')}, '-images-idx3-ubyte$', '') AS set,
+       {B.be32('hx', 0)} AS magic, {B.be32('hx', 4)} AS cnt, {B.be32('hx', 8)} AS h, {B.be32('hx', 12)} AS w
+FROM (SELECT path, content, hex(content) AS hx FROM idx_archives WHERE ends_with(path, '-images-idx3-ubyte'))
+WHERE octet_length(content) >= 16
+"""
+
+READ_IDX_IMAGES_SQL = f"""
+SELECT set, CAST(i AS BIGINT) AS ordinal, CAST(w AS INTEGER) AS width, CAST(h AS INTEGER) AS height,
+       list_transform(range(0, h * w), lambda j: CAST({B.u8('hx', '16 + i * h * w + j')} AS INTEGER)) AS pixels
+FROM ({_IDX_IMAGE_HEADERS}) f, range(0, CASE WHEN magic = 2051 AND h * w > 0
+                                             THEN greatest(least(cnt, (n - 16) // (h * w)), 0) ELSE 0 END) t(i)
+"""
+
+READ_IDX_LABELS_SQL = f"""
+SELECT set, CAST(i AS BIGINT) AS ordinal, CAST({B.u8('hx', '8 + i')} AS INTEGER) AS label
+FROM (SELECT hx, octet_length(content) AS n,
+             regexp_replace({B.file_name('path')}, '-labels-idx1-ubyte$', '') AS set,
+             {B.be32('hx', 0)} AS magic, {B.be32('hx', 4)} AS cnt
+      FROM (SELECT path, content, hex(content) AS hx FROM idx_archives WHERE ends_with(path, '-labels-idx1-ubyte'))
+      WHERE octet_length(content) >= 8) f,
+     range(0, CASE WHEN magic = 2049 THEN greatest(least(cnt, n - 8), 0) ELSE 0 END) t(i)
+"""
+
+INGEST_IDX_ARCHIVES_SQL = f"""
+SELECT i.set, i.ordinal, i.width, i.height, l.label, i.pixels
+FROM ({READ_IDX_IMAGES_SQL}) i JOIN ({READ_IDX_LABELS_SQL}) l USING (set, ordinal)
+"""
+
+PAIR_IDX_RECORDS_SQL = f"""
+SELECT set || '_' || CAST(ordinal AS VARCHAR) AS name, label, pixels FROM ({INGEST_IDX_ARCHIVES_SQL})
+"""
+
+WRITE_LABEL_LIST_SQL = f"""
+SELECT set || '_' || CAST(ordinal AS VARCHAR) AS name,
+       set || '_' || CAST(ordinal AS VARCHAR) || ' ' || CAST(label AS VARCHAR) AS line
+FROM ({INGEST_IDX_ARCHIVES_SQL})
+"""
+
+EXPORT_PIXEL_GRID_SQL = f"""
+SELECT set || '_' || CAST(ordinal AS VARCHAR) AS name, CAST(r AS INTEGER) AS row,
+       array_to_string(list_transform(pixels[r * width + 1 : (r + 1) * width], lambda x: CAST(x AS VARCHAR)), ' ')
+         AS line
+FROM ({INGEST_IDX_ARCHIVES_SQL}), range(0, height) t(r)
+"""
+
+
+def _bmp_header_sql() -> str:
+    hx = "hx"
+    return f"""
+SELECT path, hx, n, name,
+       CASE WHEN n < 26 OR substr(hx, 1, 4) <> '424D' THEN NULL
+            WHEN {B.le32(hx, 14)} = 12 THEN {B.le16(hx, 18)}
+            WHEN {B.le32(hx, 14)} >= 40 AND n >= 34 THEN {B.le32_signed(hx, 18)} END AS w,
+       CASE WHEN n < 26 OR substr(hx, 1, 4) <> '424D' THEN NULL
+            WHEN {B.le32(hx, 14)} = 12 THEN {B.le16(hx, 20)}
+            WHEN {B.le32(hx, 14)} >= 40 AND n >= 34 THEN {B.le32_signed(hx, 22)} END AS hs,
+       CASE WHEN n < 26 OR substr(hx, 1, 4) <> '424D' THEN NULL
+            WHEN {B.le32(hx, 14)} = 12 THEN {B.le16(hx, 24)}
+            WHEN {B.le32(hx, 14)} >= 40 AND n >= 34 THEN {B.le16(hx, 28)} END AS depth,
+       CASE WHEN {B.le32(hx, 14)} >= 40 AND n >= 34 THEN {B.le32(hx, 30)} ELSE 0 END AS compression,
+       CASE WHEN n >= 14 THEN {B.le32(hx, 10)} END AS pix_off
+FROM (SELECT DISTINCT path, hex(content) AS hx, octet_length(content) AS n,
+             substr({B.file_name('path')}, 1, length({B.file_name('path')}) - 4) AS name
+      FROM bitmap_files WHERE ends_with(path, 'bmp'))
+"""
+
+
+DECODE_BITMAPS_SQL = f"""
+WITH h AS ({_bmp_header_sql()}),
+     s AS (SELECT *, abs(hs) AS ht, (w * depth + 31) // 32 * 4 AS stride,
+                  w IS NULL OR w <= 0 OR hs = 0 OR depth = 0 AS bad FROM h),
+     t AS (SELECT *, bad OR pix_off + stride * ht > n OR (depth = 8 AND compression <> 0) AS unreadable FROM s)
+SELECT path, name,
+       CAST(CASE WHEN unreadable THEN -1 ELSE w END AS INTEGER) AS width,
+       CAST(CASE WHEN unreadable THEN -1 ELSE ht END AS INTEGER) AS height,
+       CAST(CASE WHEN unreadable THEN NULL ELSE depth END AS INTEGER) AS depth,
+       CASE WHEN NOT unreadable AND depth = 8 THEN
+         list_transform(range(0, ht * w), lambda k: CAST({B.u8('hx', 'pix_off + (CASE WHEN hs > 0 THEN ht - 1 - k // w ELSE k // w END) * stride + k % w')} AS INTEGER))
+       END AS pixels
+FROM t
+"""
+
+QUARANTINE_IMAGES_SQL = f"""
+SELECT path, name,
+       CASE WHEN width = -1 THEN 'unreadable' WHEN depth IS NULL OR depth <> 8 THEN 'depth'
+            WHEN width <> 20 OR height <> 20 THEN 'size' END AS reject_reason
+FROM ({DECODE_BITMAPS_SQL})
+"""
+
+_ACCEPTED_BITMAPS = f"""
+SELECT d.path, d.name, coalesce(l.label, -1) AS label, d.width, d.height, d.pixels
+FROM ({DECODE_BITMAPS_SQL}) d LEFT JOIN ({READ_LABEL_TABLE_SQL}) l ON d.name = l.name
+WHERE d.width = 20 AND d.height = 20 AND d.depth = 8
+"""
+
+INGEST_BITMAP_FOLDER_SQL = f"""
+SELECT name, label, pixels,
+       name || ' ' || CAST(label AS VARCHAR) || ' ' ||
+       array_to_string(list_transform(pixels, lambda x: CAST(x AS VARCHAR)), ' ') AS line
+FROM ({_ACCEPTED_BITMAPS})
+"""
+
+INK_COUNTS_SQL = f"""
+SELECT path,
+       list_transform(range(0, width), lambda c: CAST(len(list_filter(range(0, height), lambda r: pixels[r * width + c + 1] <> 0)) AS INTEGER)) AS cols,
+       list_transform(range(0, height), lambda r: CAST(len(list_filter(range(0, width), lambda c: pixels[r * width + c + 1] <> 0)) AS INTEGER)) AS rows
+FROM ({DECODE_BITMAPS_SQL}) WHERE depth = 8 AND pixels IS NOT NULL
+"""
+
+INK_PROFILES_SQL = f"""
+SELECT path, list_concat(
+         list_transform(cols, lambda x: CASE WHEN list_max(cols) = 0 THEN 0.0 ELSE x / list_max(cols) END),
+         list_transform(rows, lambda x: CASE WHEN list_max(rows) = 0 THEN 0.0 ELSE x / list_max(rows) END)) AS profile
+FROM ({INK_COUNTS_SQL})
+"""
+
+BITMAP_INK_PROFILE_JOB_SQL = f"""
+SELECT a.name, a.label, p.profile FROM ({_ACCEPTED_BITMAPS}) a JOIN ({INK_PROFILES_SQL}) p USING (path)
+"""
+
+EXPORT_RAW_IMAGES_SQL = f"""
+SELECT name, unhex(array_to_string(list_transform(pixels, lambda x: lpad(hex(x % 256), 2, '0')), '')) AS content
+FROM ({_ACCEPTED_BITMAPS})
+"""
+
+LABEL_COVERAGE_REPORT_SQL = f"""
+WITH a AS (SELECT path, label FROM ({INGEST_RAW_FOLDER_SQL}) UNION ALL SELECT path, label FROM ({_ACCEPTED_BITMAPS}))
+SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, count(*) AS images,
+       count(*) FILTER (WHERE label <> -1) AS labelled, count(*) FILTER (WHERE label = -1) AS unlabelled
+FROM a GROUP BY 1
+"""
