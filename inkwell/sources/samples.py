@@ -13,35 +13,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A label is a plain decimal number (sign, digits, optional fraction).
-LABEL_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+# A label is a plain decimal number whose value is a whole digit 0..9:
+# "7", "+7", "07", "7.", "7.00", and the zero forms "-0", ".0", "-0.0".
+LABEL_PATTERN = r"(?:\+?(?:0*+[1-9]|0++)(?:\.0*+)?|-0++(?:\.0*+)?|[+-]?\.0++)"
 # A pixel is a decimal integer 0..255, leading zeros allowed.
-PIXEL_PATTERN = r"0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-VALID_LINE_PATTERN = rf"^[^ \t]+ {LABEL_PATTERN}( {PIXEL_PATTERN})+$"
-LABEL_TOKEN_PATTERN = rf"^{LABEL_PATTERN}$"
+PIXEL_PATTERN = r"(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?)|0++)"
+# A valid cleaned line: name, label, then at least one pixel, single spaces.
+# Possessive quantifiers keep the match linear in the line length.
+VALID_LINE_PATTERN = rf"^[^ \t]++ {LABEL_PATTERN}(?: {PIXEL_PATTERN})++$"
+# Any decimal number, for telling a bad label from a bad pixel.
+NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
 
 BOM = "\ufeff"  # byte-order mark that some writers put before the first field
 
 
 def clean_line(line: Column) -> Column:
     """Drop one leading byte-order mark and all trailing spaces."""
-    return F.regexp_replace(F.regexp_replace(line, f"^{BOM}", ""), " +$", "")
+    unmarked = F.when(line.startswith(BOM), F.substr(line, F.lit(2))).otherwise(line)
+    return F.rtrim(unmarked)
 
 
-def _label_token(clean: Column) -> Column:
-    return F.regexp_extract(clean, r"^[^ ]* ([^ ]*)", 1)
-
-
-def _label_value(clean: Column) -> Column:
-    token = _label_token(clean)
-    return F.when(token.rlike(LABEL_TOKEN_PATTERN), token.try_cast("double"))
+def is_valid(clean: Column) -> Column:
+    """One regular expression decides validity, evaluated once per line."""
+    return clean.rlike(VALID_LINE_PATTERN)
 
 
 def reject_reason(clean: Column) -> Column:
     """Why a cleaned sample line is unusable, or null when it is valid."""
-    label = _label_value(clean)
+    token = F.regexp_extract(clean, r"^[^ ]* ([^ ]*)", 1)
+    label = F.when(token.rlike(NUMBER_PATTERN), token.try_cast("double"))
     return (
-        F.when(clean == "", F.lit("empty"))
+        F.when(is_valid(clean), F.lit(None).cast("string"))
+        .when(clean == "", F.lit("empty"))
         .when(clean.contains("\t"), F.lit("tab"))
         .when(clean.startswith(" ") | clean.contains("  "), F.lit("empty_field"))
         .when(F.size(F.split(clean, " ")) < 3, F.lit("no_pixels"))
@@ -49,22 +52,33 @@ def reject_reason(clean: Column) -> Column:
             label.isNull() | (label != F.floor(label)) | (label < 0) | (label > 9),
             F.lit("bad_label"),
         )
-        .when(~clean.rlike(VALID_LINE_PATTERN), F.lit("bad_pixel"))
+        .otherwise(F.lit("bad_pixel"))
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Per-line parsing is CPU-bound; a large input already arrives in many
+    splits and is left as it is, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``clean`` and ``reject_reason`` to raw ``(file, line_no, line)`` rows."""
     clean = clean_line(F.col("line"))
-    return lines.withColumn("clean", clean).withColumn("reject_reason", reject_reason(F.col("clean")))
+    return spread(lines).withColumn("clean", clean).withColumn("reject_reason", reject_reason(F.col("clean")))
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
     """Valid lines with ``file, line_no, name, clean``; repeats kept."""
-    return (
-        classify_lines(lines)
-        .filter(F.col("reject_reason").isNull())
-        .select("file", "line_no", F.substring_index("clean", " ", 1).alias("name"), "clean")
+    cleaned = spread(lines).select("file", "line_no", clean_line(F.col("line")).alias("clean"))
+    return cleaned.filter(is_valid(F.col("clean"))).select(
+        "file", "line_no", F.substring_index("clean", " ", 1).alias("name"), "clean"
     )
 
 

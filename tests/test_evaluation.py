@@ -46,3 +46,23 @@ def test_running_totals_across_many_buckets(spark):
         want_a = sum(r[1] for r in rows if r[0] >= s)
         want_b = sum(r[2] for r in rows if r[0] >= s)
         assert got[s] == (want_a, want_b)
+
+
+def test_exports_match_reference_sql(spark, root, duck):
+    from inkwell.plans import export as X
+
+    assert_matches_sql(X.prediction_export_job(spark, root), duck, X.PREDICTION_EXPORT_JOB_SQL)
+    assert_matches_sql(X.submission_job(spark, root), duck, X.SUBMISSION_JOB_SQL)
+
+
+def test_prediction_csv_reads_back(spark, root, tmp_path):
+    from inkwell.plans import export as X
+    from inkwell.session import read_table
+
+    out = str(tmp_path / "export")
+    X.prediction_export_job(spark, root, out=out)
+    back = spark.read.schema("name string, predictedLabel string, prediction double, probability string").option(
+        "header", True
+    ).csv(f"{out}/predictions")
+    src = read_table(spark, root, "prediction_rows").select("name", "predictedLabel", "prediction", "probability")
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0

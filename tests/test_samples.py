@@ -67,3 +67,28 @@ def test_split_is_disjoint_and_near_weights(spark, root):
     assert abs(share - 0.8) <= 0.005 + 3 * (0.16 / n) ** 0.5
     again = {r["name"]: r["split"] for r in S.split_samples(spark, root).collect()}
     assert again == {r["name"]: r["split"] for r in rows}
+
+
+def test_line_pattern_agrees_with_the_numeric_rule():
+    import re
+
+    from inkwell.sources.samples import VALID_LINE_PATTERN
+
+    labels = ["0", "7", "9", "07", "+7", "7.", "7.0", "7.00", "-0", "-0.0", ".0", "+.0", "0.", "00",
+              "10", "12", "-1", "7.5", "0.5", ".5", "", "+", "-", ".", "NaN", "seven", "1e0", "7..0"]
+    pixels = ["0", "00", "000", "255", "0255", "256", "999", "-1", "1", "99", "100", "249", "250", ""]
+
+    def whole_digit(tok):
+        if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", tok):
+            return False
+        v = float(tok)
+        return v == int(v) and 0 <= v <= 9
+
+    def byte_value(tok):
+        return bool(re.fullmatch(r"[0-9]+", tok)) and int(tok) <= 255
+
+    pat = re.compile(VALID_LINE_PATTERN)
+    for lab in labels:
+        for px in pixels:
+            line = f"name {lab} 1 {px}"
+            assert bool(pat.fullmatch(line)) == (whole_digit(lab) and byte_value(px)), line
