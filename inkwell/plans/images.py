@@ -133,8 +133,9 @@ def bitmap_ink_profile_job(spark: SparkSession, root: str, width: int = SIDE, he
                            out: str | None = None) -> DataFrame:
     """Accepted bitmaps to labelled ink profiles (column then row counts over their maxima)."""
     images = accepted_bitmaps(spark, root, width, height)
-    cols, rows = ink_count_columns(F.col("pixels"), F.col("width"), F.col("height"))
-    profiles = images.select("name", "label", ink_profile(cols, rows).alias("profile"))
+    profiles = images.select(
+        "name", "label", ink_profile(F.col("pixels"), F.col("width"), F.col("height")).alias("profile")
+    )
     target = out or run_dir(spark, "bitmap_profiles")
     text = profiles.select(
         F.concat_ws(" ", "name", F.col("label").cast("string"),
@@ -155,8 +156,10 @@ def ink_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def ink_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Ink counts scaled by their maxima, columns then rows."""
-    counts = ink_counts(spark, root)
-    return counts.select("path", ink_profile(F.col("cols"), F.col("rows")).alias("profile"))
+    decoded = decode_bitmap_files(read_table(spark, root, "bitmap_files")).filter(
+        (F.col("depth") == 8) & F.col("pixels").isNotNull()
+    )
+    return decoded.select("path", ink_profile(F.col("pixels"), F.col("width"), F.col("height")).alias("profile"))
 
 
 def export_raw_images(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
