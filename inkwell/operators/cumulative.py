@@ -34,9 +34,11 @@ def with_bucket(df: DataFrame, key: str, splits: list[float], out: str) -> DataF
 
 
 def totals_from_top(df: DataFrame, key: str, values: list[str], buckets: int | None = None,
-                    prefix: str = "ge_") -> DataFrame:
+                    prefix: str = "ge_", with_totals: bool = False) -> DataFrame:
     """Add ``ge_<v>``: the sum of ``v`` over rows whose ``key`` is >= this row's key.
 
+    With ``with_totals`` also add ``all_<v>``, the sum of ``v`` over all rows.
+
     ``df`` must hold one row per distinct ``key`` (aggregate first), so a hot key
     is a single row and buckets stay balanced.
     """
@@ -48,14 +50,18 @@ def totals_from_top(df: DataFrame, key: str, values: list[str], buckets: int | N
     per_bucket = keyed.groupBy("__bucket").agg(*[F.sum(v).alias(f"__tot_{v}") for v in values])
     # At most len(splits)+1 rows: a window over all of them is cheap.
     above = Window.orderBy(F.col("__bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
     offsets = per_bucket.select(
-        "__bucket", *[F.coalesce(F.sum(f"__tot_{v}").over(above), F.lit(0)).alias(f"__off_{v}") for v in values]
+        "__bucket",
+        *[F.coalesce(F.sum(f"__tot_{v}").over(above), F.lit(0)).alias(f"__off_{v}") for v in values],
+        *[F.sum(f"__tot_{v}").over(everything).alias(f"all_{v}") for v in values],
     )
     inside = Window.partitionBy("__bucket").orderBy(F.col(key).desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     running = keyed.select("*", *[F.sum(v).over(inside).alias(f"__run_{v}") for v in values])
     joined = running.join(F.broadcast(offsets), "__bucket")
+    totals = [F.col(f"all_{v}") for v in values] if with_totals else []
     return joined.select(
-        *df.columns, *[(F.col(f"__run_{v}") + F.col(f"__off_{v}")).alias(f"{prefix}{v}") for v in values]
+        *df.columns, *[(F.col(f"__run_{v}") + F.col(f"__off_{v}")).alias(f"{prefix}{v}") for v in values], *totals
     )

@@ -42,22 +42,35 @@ def _ratio(num, den):
 
 
 def per_class_metrics(rows: DataFrame) -> DataFrame:
-    """Support, precision, recall, false-positive rate and F1 of each label class."""
+    """Support, precision, recall, false-positive rate and F1 of each label class.
+
+    One pass: every confusion cell adds its count to the support (and true
+    positives) of its label's class and to the false positives of its
+    predicted class; classes that never occur as a label are dropped.
+    """
     cm = confusion_counts(rows)
-    total = rows.select(F.count("*")).scalar()
-    by_label = cm.groupBy("label").agg(
-        F.sum("count").alias("support"),
-        F.sum(F.when(F.col("predicted") == F.col("label"), F.col("count")).otherwise(0)).alias("tp"),
+    hit = F.col("predicted") == F.col("label")
+    as_label = F.struct(
+        F.col("label").alias("cls"), F.col("count").alias("support"),
+        F.when(hit, F.col("count")).otherwise(0).alias("tp"), F.lit(0).cast("bigint").alias("fp"),
+    )
+    as_predicted = F.struct(
+        F.col("predicted").alias("cls"), F.lit(0).cast("bigint").alias("support"), F.lit(0).cast("bigint").alias("tp"),
+        F.when(F.col("predicted").isNotNull() & ~hit, F.col("count")).otherwise(0).alias("fp"),
     )
-    by_pred = (
-        cm.filter(F.col("predicted").isNotNull() & (F.col("predicted") != F.col("label")))
-        .groupBy(F.col("predicted").alias("label"))
-        .agg(F.sum("count").alias("fp"))
+    per = (
+        cm.select(F.explode(F.array(as_label, as_predicted)).alias("c"))
+        .select("c.*")
+        .filter(F.col("cls").isNotNull())
+        .groupBy(F.col("cls").alias("label"))
+        .agg(F.sum("support").alias("support"), F.sum("tp").alias("tp"), F.sum("fp").alias("fp"))
+        .filter(F.col("support") > 0)
     )
-    m = by_label.join(by_pred, "label", "left").fillna(0, ["fp"])
+    # One row per class: a window over all of them is bounded by the class count.
+    total = F.sum("support").over(Window.partitionBy())
     precision = _ratio(F.col("tp"), F.col("tp") + F.col("fp"))
     recall = _ratio(F.col("tp"), F.col("support"))
-    m = m.select(
+    m = per.select(
         "label",
         "support",
         precision.alias("precision"),
@@ -153,15 +166,13 @@ def _score_counts(spark: SparkSession, root: str, positive: str = "6.0") -> Data
 
 def _with_rates(spark: SparkSession, root: str) -> DataFrame:
     counts = _score_counts(spark, root)
-    p = counts.select(F.sum("pos")).scalar()
-    n = counts.select(F.sum("neg")).scalar()
-    cum = totals_from_top(counts, "score", ["pos", "neg"])
+    cum = totals_from_top(counts, "score", ["pos", "neg"], with_totals=True)
     return cum.select(
         F.col("score").alias("threshold"),
         "pos", "neg", "ge_pos", "ge_neg",
-        _ratio(F.col("ge_neg"), n).alias("fpr"),
-        _ratio(F.col("ge_pos"), p).alias("tpr"),
-        p.alias("P"), n.alias("N"),
+        _ratio(F.col("ge_neg"), F.col("all_neg")).alias("fpr"),
+        _ratio(F.col("ge_pos"), F.col("all_pos")).alias("tpr"),
+        F.col("all_pos").alias("P"), F.col("all_neg").alias("N"),
     )
 
 
