@@ -12,7 +12,7 @@ from inkwell.functions.kernels import FILTER_BANK, block_convolution as block_co
 from inkwell.functions.projection import with_projection_features
 from inkwell.operators.stages import ArrayAssembler, BlockConvolution
 from inkwell.plans.common import PIXELS, SIDE, samples, square_samples, training
-from inkwell.session import run_dir
+from inkwell.session import persisted, run_dir
 from inkwell.functions.features_sql import block_convolution_sql, filter_sql, projection_sql, scaled_concat_sql
 from inkwell.sources.samples_sql import KEPT_SAMPLES_SQL
 
@@ -59,15 +59,14 @@ def projection_features(spark: SparkSession, root: str) -> DataFrame:
 def projection_feature_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Projection features of every 20x20 sample, a collision report, and the stored table."""
     rows = samples(spark, root).filter(F.size("features") == PIXELS)
-    feats = with_projection_features(rows, "features", "projection")
     target = out or run_dir(spark, "projection_features")
-    feats.agg(
-        F.count("*").alias("samples"),
-        F.count_distinct("features").alias("distinct_pixels"),
-        F.count_distinct("projection").alias("distinct_projections"),
-    ).write.mode("overwrite").parquet(f"{target}/collisions")
-    table = feats.select("name", "label", "projection")
-    table.write.mode("overwrite").parquet(f"{target}/projection")
+    with persisted(with_projection_features(rows, "features", "projection")) as feats:
+        feats.agg(
+            F.count("*").alias("samples"),
+            F.count_distinct("features").alias("distinct_pixels"),
+            F.count_distinct("projection").alias("distinct_projections"),
+        ).write.mode("overwrite").parquet(f"{target}/collisions")
+        feats.select("name", "label", "projection").write.mode("overwrite").parquet(f"{target}/projection")
     return spark.read.parquet(f"{target}/projection")
 
 
@@ -85,16 +84,18 @@ def convolution_pipeline(k: int = 60, kernel_name: str = "emboss3x3", block: int
 def convolution_feature_job(spark: SparkSession, root: str, k: int = 60, out: str | None = None) -> DataFrame:
     """Emboss block features reduced to ``k`` components fitted on training rows only.
 
-    Writes separate training and test feature tables and returns all rows.
+    Writes the training and test feature tables (``split=train`` / ``split=test``
+    folders, one pass) and returns all rows.
     """
-    rows = samples(spark, root).filter(F.size("features") == PIXELS)
-    model = convolution_pipeline(k).fit(training(rows))
-    feats = model.transform(rows).select("name", "label", "file", vector_to_array("pca").alias("convolution"))
     target = out or run_dir(spark, "convolution_features")
-    is_train = F.col("file").startswith("train/")
-    feats.filter(is_train).drop("file").write.mode("overwrite").parquet(f"{target}/train")
-    feats.filter(~is_train).drop("file").write.mode("overwrite").parquet(f"{target}/test")
-    return spark.read.parquet(f"{target}/train").unionByName(spark.read.parquet(f"{target}/test"))
+    with persisted(samples(spark, root).filter(F.size("features") == PIXELS)) as rows:
+        model = convolution_pipeline(k).fit(training(rows))
+        feats = model.transform(rows).select(
+            "name", "label", vector_to_array("pca").alias("convolution"),
+            F.when(F.col("file").startswith("train/"), "train").otherwise("test").alias("split"),
+        )
+        feats.write.mode("overwrite").partitionBy("split").parquet(target)
+    return spark.read.parquet(target).select("name", "label", "convolution")
 
 
 # Reference SQL (DuckDB) of the per-image queries, over the raw tables.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from inkwell.functions.vectors import l2_normalize
 from inkwell.operators.stages import ExpectationScaler, ExpectationScalerModel
 from inkwell.plans.common import PIXELS, samples, square_samples, testing, training
-from inkwell.session import run_dir
+from inkwell.session import persisted, run_dir
 from inkwell.sources.samples_sql import KEPT_SAMPLES_SQL
 
 
@@ -83,11 +83,10 @@ def expectation_feature_job(spark: SparkSession, root: str, out: str | None = No
     The stored table is ``(name, label, expectation)`` Parquet under ``out``
     (default: a fresh folder below the shared folder).  Returns the table.
     """
-    rows = samples(spark, root).filter(F.size("features") == PIXELS)
-    model = fit_templates(training(rows))
-    feats = expectation_features(rows, model)
     target = out or f"{run_dir(spark, 'expectation_features')}/expectation"
-    feats.write.mode("overwrite").parquet(target)
+    with persisted(samples(spark, root).filter(F.size("features") == PIXELS)) as rows:
+        model = fit_templates(training(rows))
+        expectation_features(rows, model).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -54,3 +54,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class persisted:
+    """Keep ``df`` cached (memory, spilling to disk) for the duration of a ``with`` block.
+
+    Used by jobs that read the same derived rows several times (fit, then
+    transform, then write).  Lost cache blocks are recomputed from lineage,
+    so a lost executor costs time, not correctness.
+    """
+
+    def __init__(self, df: DataFrame):
+        self.df = df
+
+    def __enter__(self) -> DataFrame:
+        from pyspark import StorageLevel
+
+        return self.df.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def __exit__(self, *exc) -> None:
+        self.df.unpersist()
