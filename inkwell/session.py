@@ -39,23 +39,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/inkwell/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable with the configured shared folder."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_dir(spark)}/inkwell/rdd-checkpoints")
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared folder and drop its lineage.
-
-    Used where a result is read several times and recomputing it would be
-    expensive or could differ (e.g. after a sampled range partitioning).
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 class persisted:
     """Keep ``df`` cached (memory, spilling to disk) for the duration of a ``with`` block.
 
