@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from inkwell.functions.binary import low_bytes
 from inkwell.functions.projection import ink_counts as ink_count_columns
 from inkwell.functions.projection import ink_profile
-from inkwell.plans.common import PIXELS, SIDE, square_samples
+from inkwell.plans.common import SIDE, square_samples
 from inkwell.session import read_table, run_dir
 from inkwell.sinks.files import write_files
 from inkwell.sinks.text import int_text, label_line, libsvm_line, sample_line, write_lines
