@@ -44,7 +44,7 @@ def attach_labels(spark: SparkSession, root: str) -> DataFrame:
 def raw_images_labelled(spark: SparkSession, root: str, prefix: str = "", side: int = SIDE) -> tuple[DataFrame, DataFrame]:
     """Accepted ``side x side`` raw images with labels, and the rejected files."""
     decoded = decode_raw(read_table(spark, root, "raw_images")).withColumn(
-        "reject_reason", raw_reject_reason(F.col("length"), side)
+        "reject_reason", raw_reject_reason(F.size("pixels"), side)
     )
     accepted = decoded.filter(F.col("reject_reason").isNull())
     rejected = decoded.filter(F.col("reject_reason").isNotNull()).select("path", "name", "length", "reject_reason")
@@ -327,8 +327,13 @@ WHERE len(d.pixels) = 400
 """
 
 PARTITION_IMAGES_BY_LABEL_SQL = f"""
-SELECT label, name, pixels FROM ({INGEST_RAW_FOLDER_SQL})
-QUALIFY row_number() OVER (PARTITION BY name ORDER BY path) = 1
+WITH a AS (
+  SELECT i.label, i.name, i.pixels, i.path, r.modification_time < TIMESTAMP '2026-01-01' AS early
+  FROM ({INGEST_RAW_FOLDER_SQL}) i JOIN (SELECT DISTINCT path, modification_time FROM raw_images) r USING (path)),
+     first_run AS (SELECT * FROM a WHERE early QUALIFY row_number() OVER (PARTITION BY name ORDER BY path) = 1),
+     second_run AS (SELECT * FROM a WHERE name NOT IN (SELECT name FROM first_run)
+                    QUALIFY row_number() OVER (PARTITION BY name ORDER BY path) = 1)
+SELECT label, name, pixels FROM first_run UNION ALL SELECT label, name, pixels FROM second_run
 """
 
 _IDX_IMAGE_HEADERS = f"""

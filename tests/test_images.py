@@ -86,3 +86,26 @@ def test_raw_files_skip_hidden_and_keep_empty(spark):
     )
     got = sorted((r["name"], r["pixels"]) for r in decode_raw(df).collect())
     assert got == [("a", [0, 255]), ("empty", [])]
+
+
+def test_filing_by_label_keeps_first_run_and_is_idempotent(spark, tmp_path):
+    import datetime as dt
+
+    from inkwell.plans.images import file_by_label, partition_images_by_label
+
+    early, late = dt.datetime(2025, 5, 1), dt.datetime(2026, 3, 1)
+    # Made-up listings: name x exists in two inboxes; the later-dated copy sorts first by path.
+    raw = [("raw/inbox_b/x", early, 400, bytes([1] * 400)), ("raw/inbox_a/x", late, 400, bytes([2] * 400)),
+           ("raw/inbox_a/y", late, 400, bytes([3] * 400))]
+    spark.createDataFrame(raw, "path string, modification_time timestamp, length long, content binary") \
+        .write.parquet(str(tmp_path / "raw_images.parquet"))
+    spark.createDataFrame([("labels/a.csv", 1, "x,4")], "file string, line_no long, line string") \
+        .write.parquet(str(tmp_path / "label_lines.parquet"))
+    store = str(tmp_path / "store")
+    got = {r["name"]: (r["label"], r["pixels"][0]) for r in
+           partition_images_by_label(spark, str(tmp_path), store=store).collect()}
+    assert got == {"x": (4, 1), "y": (-1, 3)}
+    images = spark.read.parquet(store)
+    before = images.count()
+    file_by_label(spark, images.withColumn("path", F.lit("p")), store)
+    assert spark.read.parquet(store).count() == before
