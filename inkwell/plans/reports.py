@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from inkwell.plans.common import samples
 from inkwell.session import read_table
 from inkwell.sources.idx import image_headers, label_headers
+from inkwell.sources.bitmaps import bitmap_reject_reason, decode_bitmaps
+from inkwell.sources.files import folder_of
 from inkwell.sources.labels import parse_label_lines
-from inkwell.sources.samples_sql import KEPT_SAMPLES_SQL
+from inkwell.sources.samples import rejected_lines
+from inkwell.plans.images import QUARANTINE_IMAGES_SQL
+from inkwell.sources.samples_sql import CLASSIFIED_LINES_SQL, KEPT_SAMPLES_SQL
 
 
 def label_conflict_report(spark: SparkSession, root: str) -> DataFrame:
@@ -63,6 +67,24 @@ def writer_balance(spark: SparkSession, root: str) -> DataFrame:
     return per.withColumn("share", F.col("samples") / total)
 
 
+def rejected_line_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected sample lines per file and reason (the content of the quarantine output), repeats included."""
+    rejected = rejected_lines(read_table(spark, root, "sample_lines"))
+    return rejected.groupBy("file", "reject_reason").agg(F.count("*").alias("lines"))
+
+
+def bitmap_quarantine_summary(spark: SparkSession, root: str, width: int = 20, height: int = 20) -> DataFrame:
+    """Rejected bitmap files per folder and reason (``unreadable``, ``depth``, ``size``)."""
+    decoded = decode_bitmaps(read_table(spark, root, "bitmap_files"))
+    reason = bitmap_reject_reason(F.col("width"), F.col("height"), F.col("depth"), width, height)
+    return (
+        decoded.select(folder_of(F.col("path")).alias("folder"), reason.alias("reject_reason"))
+        .filter(F.col("reject_reason").isNotNull())
+        .groupBy("folder", "reject_reason")
+        .agg(F.count("*").alias("files"))
+    )
+
+
 # Reference SQL (DuckDB) of the reports above, over the raw tables.
 LABEL_CONFLICT_REPORT_SQL = r"""
 WITH p AS (SELECT file, line_no, string_split(line, ',') AS f FROM label_lines),
@@ -79,3 +101,24 @@ SELECT split_part(name, '_', 1) AS writer, count(*) AS samples, count(DISTINCT l
        count(*) / sum(count(*)) OVER () AS share
 FROM ({KEPT_SAMPLES_SQL}) GROUP BY 1
 """
+
+REJECTED_LINE_REPORT_SQL = f"""
+WITH c AS ({CLASSIFIED_LINES_SQL})
+SELECT file,
+       CASE WHEN clean = '' THEN 'empty'
+            WHEN contains(clean, chr(9)) THEN 'tab'
+            WHEN starts_with(clean, ' ') OR contains(clean, '  ') THEN 'empty_field'
+            WHEN len(string_split(clean, ' ')) < 3 THEN 'no_pixels'
+            WHEN NOT regexp_full_match(split_part(clean, ' ', 2), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                 OR label <> floor(label) OR label < 0 OR label > 9 THEN 'bad_label'
+            ELSE 'bad_pixel' END AS reject_reason,
+       count(*) AS lines
+FROM c
+WHERE NOT (shape_ok AND label = floor(label) AND label BETWEEN 0 AND 9)
+GROUP BY ALL
+"""
+
+BITMAP_QUARANTINE_SUMMARY_SQL = f"""
+SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, reject_reason, count(*) AS files
+FROM ({QUARANTINE_IMAGES_SQL}) WHERE reject_reason IS NOT NULL GROUP BY ALL
+"""

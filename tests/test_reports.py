@@ -39,3 +39,11 @@ def test_idx_pairing_report_on_made_up_archives(spark, tmp_path):
     row = R.idx_pairing_report(spark, str(tmp_path)).first()
     assert (row["image_header_count"], row["images_stored"], row["labels_stored"], row["paired"],
             row["images_without_label"], row["labels_without_image"]) == (3, 2, 1, 1, 1, 0)
+
+
+def test_rejected_line_report(spark, root, duck):
+    assert_matches_sql(R.rejected_line_report(spark, root), duck, R.REJECTED_LINE_REPORT_SQL)
+
+
+def test_bitmap_quarantine_summary(spark, root, duck):
+    assert_matches_sql(R.bitmap_quarantine_summary(spark, root), duck, R.BITMAP_QUARANTINE_SUMMARY_SQL)
