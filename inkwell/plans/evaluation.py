@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkwell.operators.cumulative import totals_from_top, with_bucket
+from inkwell.operators.keys import broadcast_if_small
 from inkwell.session import read_table
 from inkwell.sources.predictions import class_scores, evaluated_rows
 
@@ -138,8 +139,8 @@ def decode_labels(spark: SparkSession, root: str) -> DataFrame:
     index = read_table(spark, root, "label_index").select(
         F.col("prediction").alias("index_prediction"), F.col("predictedLabel").alias("decoded")
     )
-    # The class index has one row per class: small by construction.
-    return rows.join(F.broadcast(index), rows["prediction"] == index["index_prediction"], "left").select(
+    # The class index has one row per class; broadcast it only after checking that.
+    return rows.join(broadcast_if_small(index), rows["prediction"] == index["index_prediction"], "left").select(
         "name", "prediction", "decoded"
     )
 
