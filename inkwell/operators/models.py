@@ -19,7 +19,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Presets of the forest classifier: the main one and a small one.
@@ -27,6 +27,32 @@ FOREST_MAIN = {"numTrees": 100, "maxDepth": 15, "minInstancesPerNode": 5}
 FOREST_SMALL = {"numTrees": 10, "maxDepth": 5, "minInstancesPerNode": 1}
 
 
+def _megabytes(text: str | None, default: int) -> int:
+    if not text:
+        return default
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    t = text.strip().lower().rstrip("b")
+    return int(float(t[:-1]) * units[t[-1]]) if t[-1] in units else int(int(t) / 2**20)
+
+
+def tree_memory_mb(spark: SparkSession, share: float = 0.25, cap: int = 256) -> int:
+    """Per-task memory for tree split statistics, sized to the heap and cores of one executor.
+
+    Tree learners reserve this much per running task; sizing it from the
+    executor heap keeps concurrent tasks within memory.  The trees grown are
+    the same; a smaller value only splits the work into more passes.
+    """
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    if sc.master.startswith("local"):
+        heap = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() // 2**20
+        cores = sc.defaultParallelism
+    else:
+        heap = _megabytes(conf.get("spark.executor.memory", None), 1024)
+        cores = int(conf.get("spark.executor.cores", "1"))
+    return max(16, min(cap, int(heap * share / max(cores, 1))))
+
+
 def with_vector(df: DataFrame, src: str = "features", out: str = "vec") -> DataFrame:
     return df.withColumn(out, array_to_vector(F.col(src)))
 
