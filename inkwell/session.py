@@ -57,3 +57,15 @@ class persisted:
 
     def __exit__(self, *exc) -> None:
         self.df.unpersist()
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and read it back.
+
+    Cuts the lineage before iterative work (tuning, repeated fits) and lets
+    the read-back split follow the data size rather than the shuffle setting
+    of the plan that produced it.
+    """
+    path = f"{run_dir(df.sparkSession, job)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
