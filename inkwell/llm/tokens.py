@@ -85,11 +85,11 @@ def flat_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slabs(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive documents of about ``size`` bytes; a longer document stands alone."""
+def slabs(offsets: np.ndarray, size: int, most: int = 1 << 30) -> Iterator[tuple[int, int]]:
+    """Ranges of at most ``most`` documents of about ``size`` bytes in all; a longer document stands alone."""
     first = 0
     while first < len(offsets) - 1:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        last = min(first + most, max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1))
         yield first, last
         first = last
 
