@@ -14,6 +14,7 @@ good text or no text at all is known, every score is 0.5.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -95,17 +96,21 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["good"], pa.array([x.tobytes() for x in form_features(batch["text"])], pa.binary())], ["good", "features"])
 
 
-def _score(weights: np.ndarray, center: np.ndarray, scale: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            z = ((form_features(batch["text"]) - center) / scale @ weights[:-1] + weights[-1]).astype(np.float64)
-            yield batch.drop_columns(["text"]).append_column("score", pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30)))))
+@dataclass(frozen=True)
+class QualityModel:
+    """A fitted score: weights of the centred and scaled features, the last one constant."""
 
-    return run
+    weights: np.ndarray
+    center: np.ndarray
+    scale: np.ndarray
 
+    def __call__(self, texts: pa.Array) -> np.ndarray:
+        z = ((form_features(texts) - self.center) / self.scale @ self.weights[:-1] + self.weights[-1]).astype(np.float64)
+        return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
-def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 8_000, prior: float | None = None):
-    """A function for ``mapInArrow`` that scores ``text``, fitted on ``docs`` and the good ones among ``labels``.
+
+def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 8_000, prior: float | None = None) -> QualityModel:
+    """A model fitted on ``docs`` and the good ones among ``labels``.
 
     At most ``most`` good texts and as many of all texts are used, chosen by a hash of ``doc_id``.
     ``prior`` is the share of good texts; if not given, it is estimated as the share of good marks.
@@ -120,16 +125,32 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 8_000, prior: fl
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("good", "text").mapInArrow(_features, "good boolean, features binary").collect()
     sets = [np.array([np.frombuffer(r.features, np.float32) for r in rows if r.good == good]) for good in (True, False)]
     if not len(sets[0]) or not len(sets[1]):
-        return _score(np.zeros(N_FEATURES + 1), np.zeros(N_FEATURES, np.float32), np.ones(N_FEATURES, np.float32))
+        return QualityModel(np.zeros(N_FEATURES + 1), np.zeros(N_FEATURES, np.float32), np.ones(N_FEATURES, np.float32))
     center, scale = sets[1].mean(axis=0), np.maximum(sets[1].std(axis=0), 0.01)
-    return _score(fit_non_negative(*((x - center) / scale for x in sets), min(max(prior, 0.01), 0.99)), center, scale)
+    return QualityModel(fit_non_negative(*((x - center) / scale for x in sets), min(max(prior, 0.01), 0.99)), center, scale)
 
 
 def score_quality(docs: DataFrame, learn_from: DataFrame, labels: DataFrame, **settings) -> DataFrame:
     """Every row of ``docs`` without ``text``, with its ``score`` from 0 (bad) to 1 (good), in place of any old one."""
     kept = [c for c in docs.columns if c not in ("text", "score")]
-    scorer = fit_quality(learn_from, labels, **settings)
-    return docs.select(*(f"`{c}`" for c in kept), "text").mapInArrow(scorer, docs.select(*(f"`{c}`" for c in kept), F.lit(0.0).alias("score")).schema)
+    model = fit_quality(learn_from, labels, **settings)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.drop_columns(["text"]).append_column("score", pa.array(model(batch["text"])))
+
+    return docs.select(*(f"`{c}`" for c in kept), "text").mapInArrow(run, docs.select(*(f"`{c}`" for c in kept), F.lit(0.0).alias("score")).schema)
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5, **settings) -> DataFrame:
+    """The rows of ``docs`` with a score of at least ``least``, learned from ``docs`` and ``labels``."""
+    model = fit_quality(docs, labels, **settings)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model(batch["text"]) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

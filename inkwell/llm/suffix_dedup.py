@@ -183,3 +183,18 @@ def repeated_byte_report(spark: SparkSession, root: str) -> DataFrame:
     """Per document: bytes, bytes and runs removed as 50-byte repeats, and a digest of what is left."""
     found = remove_repeated_bytes(read_table(spark, root, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _text_left(docs: pa.Table, mask: np.ndarray) -> pa.Table:
+    """The text of each document without its repeats; a character cut in two goes as a whole."""
+    data, offsets = flat_texts(docs["text"])
+    left = [data[at : at + len(own)][~own].tobytes().decode(errors="ignore") for at, (_, _, own) in zip(offsets, kept_pieces(mask, offsets))]
+    valid = docs["text"].is_valid().to_pylist()
+    docs = docs.append_column("left", pa.array([text if real else None for text, real in zip(left, valid)], pa.string()))
+    return docs.drop_columns(["text", "home"])
+
+
+def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+    """The rows and columns of ``docs`` with repeated text taken out of ``text``."""
+    found = mark_repeats(docs, WindowSpec("bytes", window, min(20, window)), first_documents, _text_left, "left string")
+    return found.select(*(F.col("doc_id") if c == "doc_id" else F.col("left").alias("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in docs.columns))

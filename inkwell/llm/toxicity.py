@@ -90,7 +90,7 @@ def triples(text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
 
 
 def word_scores(text: np.ndarray, borders: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The weighted triples of each word over the length of its triple vector."""
+    """The weighted triples of each word over the length of its triple vector (as if no triple came twice)."""
     total, square = np.zeros(len(text), np.float32), np.zeros(len(text), np.float32)
     for index, inside, weight in triples(text):
         total += np.where(inside, weights[index] * np.float32(weight), np.float32(0))

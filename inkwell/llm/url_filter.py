@@ -24,9 +24,10 @@ RULES_SQL = """SELECT * FROM VALUES
   ('allow', 'com', '/fr/'),
   ('block', 'com', '/de/') AS rules(verdict, host, path)"""
 
-#: What :func:`judged_pages` returns, from tables ``pages`` and ``rules``, by trying every rule on every page.
-JUDGED_PAGES_SQL = """
-WITH cut AS (SELECT page_id, CASE WHEN position('://' IN url) > 0 THEN substr(url, position('://' IN url) + 3) ELSE '' END AS tail FROM pages),
+#: What :func:`judged_pages` returns, from table ``pages``, by trying every rule on every page.
+JUDGED_PAGES_SQL = f"""
+WITH rules AS ({RULES_SQL}),
+cut AS (SELECT page_id, CASE WHEN position('://' IN url) > 0 THEN substr(url, position('://' IN url) + 3) ELSE '' END AS tail FROM pages),
 parts AS (
   SELECT page_id, translate(regexp_extract(tail, '^[^/?#]*'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
          regexp_extract(tail, '^[^/?#]*([^?#]*)', 1) AS path

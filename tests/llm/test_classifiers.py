@@ -19,7 +19,7 @@ def test_held_out_accuracy(spark, root, query, label, least):
 
 
 def test_word_scores_are_kernel_sums():
-    text, borders, places = words_of(pa.array(["An idiot, an ID-IOT!", None, "é x"]))
+    text, borders, places = words_of(pa.array(["An oaf, an OA-F!", None, "é x"]))
     weights = np.random.default_rng(0).normal(size=32**3).astype(np.float32)
     vectors = triple_vectors(text, borders, np.arange(len(borders)))
     scores = word_scores(text, borders, weights)

@@ -9,7 +9,6 @@ from tests.compare import assert_matches_sql
 def test_matches_reference(spark, root):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW pages AS SELECT * FROM '{root}/pages.parquet'")
-    con.execute(f"CREATE VIEW rules AS {RULES_SQL}")
     assert_matches_sql(judged_pages(spark, root), con, JUDGED_PAGES_SQL)
 
 
