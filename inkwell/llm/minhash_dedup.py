@@ -5,9 +5,10 @@ similar nodes together; each candidate pair then compares its signatures batch b
 soon as the chance that the pair is similar enough falls below ``miss``.  Pairs that survive are
 confirmed on their full sets.
 
-Bands do not list all pairs of a bucket.  First every node is compared with a few leaders of its buckets
-and linked to the one most like it.  That joins most of a group.  Then the buckets that still hold more
-than one component list the pairs between components, so no link that would join two is missed.
+Bands do not list all pairs of a bucket.  First every node is compared with the leaders of its buckets,
+which are few, since bands agree on them.  That joins most of a group.  Then the nodes of different components
+that still share at least two buckets are compared, so no link that would join two is missed.  Two
+buckets, because texts that have only a common passage in common meet in one far more often.
 
 Edge cases: a text without words has an empty set and is linked with nothing; fewer words than a shingle
 count as one shingle; rows without ``doc_id`` are linked with nothing and kept.
@@ -28,10 +29,11 @@ from inkwell.llm.tokens import LOWER, flat_texts, mix, slabs, slice_hashes, word
 from inkwell.llm.windows import ragged
 from inkwell.session import materialize, read_table
 
-#: 30 bands of 5 rows miss a pair of similarity 0.8 with a chance of 7 in a million.
-BANDS, ROWS = 30, 5
+#: 36 bands of 5 rows: a pair of similarity 0.8 agrees in no band with a chance of 6 in ten million, and
+#: in fewer than two with a chance of 1 in 90,000.
+BANDS, ROWS = 36, 5
 #: Signature values compared before the posterior is looked at again.
-BATCH = 30
+BATCH = 36
 #: Bits that number the documents of one slab when shingles are sorted.
 _SLAB_BITS = 12
 
@@ -197,14 +199,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     confirmed = lambda pairs: beside(pairs, texts, "text").mapInArrow(_confirm(shingle, percent), "a long, b long")
 
     led = survivors(crowded.filter("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct())
-    best = led.groupBy("a").agg(F.max_by("b", F.struct("matches", "b")).alias("b"))
-    links = materialize(confirmed(best), "near_duplicates")
+    links = materialize(confirmed(led.select("a", "b")), "near_duplicates")
     joined = connected_components(links)
 
-    # Pairs between components that still share a bucket, if their sizes allow the similarity.
+    # Pairs between components that still share two buckets, if their sizes allow the similarity.
     member = crowded.join(joined, "node", "left").select("bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     split = member.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
-    member = materialize(member.join(split, "bucket", "left_semi"), "near_duplicates")
+    member = member.join(split, "bucket", "left_semi").groupBy("node", "n_shingles", "component").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
+    twice = (
+        member.select("node", "n_shingles", "component", "buckets", F.posexplode("buckets").alias("at", "one"))
+        .withColumn("two", F.explode(F.slice("buckets", F.col("at") + 2, F.size("buckets"))))
+        .select(F.xxhash64("one", "two").alias("bucket"), "node", "n_shingles", "component")
+    )
+    split = twice.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
+    member = materialize(twice.join(split, "bucket", "left_semi"), "near_duplicates")
     other = member.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("node", "n_shingles", "component")))
     between = (
         member.join(other, "bucket")

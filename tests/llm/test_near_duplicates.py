@@ -67,4 +67,4 @@ def test_empty_table(spark):
 
 def test_bounds_keep_similar_pairs():
     bounds = least_matches(0.8, 1e-6)
-    assert bounds == sorted(bounds) and 0 < bounds[0] < 0.8 * 30 and bounds[-1] < 0.8 * 150
+    assert bounds == sorted(bounds) and 0 < bounds[0] < 0.8 * 36 and bounds[-1] < 0.8 * 180
