@@ -141,8 +141,9 @@ def fit_words(text: np.ndarray, borders: np.ndarray, places: np.ndarray, toxic:
     label = toxic[document].astype(np.int64)
 
     def uses(other: np.ndarray) -> np.ndarray:
-        different = np.unique(np.stack((word, other, label)), axis=1)
-        return np.stack([np.bincount(different[0, different[2] == x], minlength=len(index)) for x in (0, 1)])
+        different = np.unique((word * (int(other.max()) + 1) + other) * 2 + label)
+        own = different // 2 // (int(other.max()) + 1)
+        return np.stack([np.bincount(own[different % 2 == x], minlength=len(index)) for x in (0, 1)])
 
     in_clean, in_toxic = np.minimum(uses(document), uses(np.append(word[1:], 0)))
     in_all = np.maximum(in_clean + in_toxic, 1)
@@ -162,7 +163,7 @@ def fit_words(text: np.ndarray, borders: np.ndarray, places: np.ndarray, toxic:
     for _ in range(2):
         chosen = np.concatenate((bad, good))
         label = np.repeat([1.0, -1.0], [len(bad), len(good)])
-        features = np.vstack([triple_vectors(text, borders, part) @ basis.T for part in np.array_split(index[chosen], len(chosen) // 500 + 1)]) @ root
+        features = np.vstack([triple_vectors(text, borders, part) @ basis.T for part in np.array_split(index[chosen], len(chosen) // 200 + 1)]) @ root
         machine, constant = _support_vectors(features, label, np.sqrt(in_all[chosen]))
         weights = (basis.T @ (root @ machine)).astype(np.float32)
         # Harmless words that still look like insults become counterexamples.
@@ -231,7 +232,7 @@ def _score(weights: np.ndarray, constant: float, text_weights: np.ndarray):
     return run
 
 
-def score_toxicity(docs: DataFrame, learn_from: DataFrame, labels: DataFrame, most: int = 2_000, longest: int = 20_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, learn_from: DataFrame, labels: DataFrame, most: int = 1_000, longest: int = 20_000) -> DataFrame:
     """``doc_id`` and ``score`` (0 harmless, 1 toxic) for every row of ``docs`` (``doc_id``, ``text``).
 
     Learns from at most ``most`` toxic and as many harmless texts of ``learn_from`` of up to ``longest``
