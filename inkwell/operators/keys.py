@@ -21,14 +21,3 @@ def merge_by_key(stored: DataFrame, updates: DataFrame, keys: list[str]) -> Data
     """Rows of ``updates`` replace stored rows with the same key; other stored rows stay."""
     untouched = stored.join(updates.select(*keys), keys, "left_anti")
     return untouched.unionByName(updates)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The bound is checked by counting at most ``max_rows + 1`` rows; a larger
-    side is left to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -22,9 +22,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Presets of the forest classifier: the main one and a small one.
+# Preset of the forest classifier.
 FOREST_MAIN = {"numTrees": 100, "maxDepth": 15, "minInstancesPerNode": 5}
-FOREST_SMALL = {"numTrees": 10, "maxDepth": 5, "minInstancesPerNode": 1}
 
 
 def _megabytes(text: str | None, default: int) -> int:

@@ -7,11 +7,12 @@ subqueries rather than a join against the whole table.
 
 from __future__ import annotations
 
+from math import inf, nextafter
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkwell.operators.cumulative import totals_from_top, with_bucket
-from inkwell.operators.keys import broadcast_if_small
 from inkwell.session import read_table
 from inkwell.sources.predictions import class_scores, evaluated_rows
 
@@ -139,8 +140,7 @@ def decode_labels(spark: SparkSession, root: str) -> DataFrame:
     index = read_table(spark, root, "label_index").select(
         F.col("prediction").alias("index_prediction"), F.col("predictedLabel").alias("decoded")
     )
-    # The class index has one row per class; broadcast it only after checking that.
-    return rows.join(broadcast_if_small(index), rows["prediction"] == index["index_prediction"], "left").select(
+    return rows.join(index, rows["prediction"] == index["index_prediction"], "left").select(
         "name", "prediction", "decoded"
     )
 
@@ -157,9 +157,12 @@ def preview_predictions(spark: SparkSession, root: str, n: int = 20) -> DataFram
     )
 
 
-def _score_counts(spark: SparkSession, root: str, positive: str = "6.0") -> DataFrame:
-    scored = class_scores(read_table(spark, root, "prediction_rows"), read_table(spark, root, "label_index"), positive)
-    return scored.groupBy("score").agg(
+def _scored(spark: SparkSession, root: str, positive: str = "6.0") -> DataFrame:
+    return class_scores(read_table(spark, root, "prediction_rows"), read_table(spark, root, "label_index"), positive)
+
+
+def _score_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _scored(spark, root).groupBy("score").agg(
         F.sum("positive").cast("bigint").alias("pos"),
         F.sum(1 - F.col("positive")).cast("bigint").alias("neg"),
     )
@@ -199,15 +202,24 @@ def area_under_roc(spark: SparkSession, root: str) -> DataFrame:
     r = _with_rates(spark, root)
     below = F.col("N") - F.col("ge_neg")
     pairs = F.sum(F.col("pos") * (below + 0.5 * F.col("neg")))
-    return r.agg(
-        F.when(F.first("P") * F.first("N") > 0, pairs / (F.first("P") * F.first("N"))).alias("auc")
-    )
+    all_pairs = F.first("P").cast("double") * F.first("N").cast("double")
+    return r.agg(F.when(all_pairs > 0, pairs / all_pairs).alias("auc"))
 
 
 def area_under_roc_binned(spark: SparkSession, root: str, bins: int = 1000) -> DataFrame:
-    """Area under ROC with sorted scores grouped into at most ``bins`` consecutive groups."""
+    """Area under ROC with sorted scores grouped into at most ``bins`` consecutive groups.
+
+    Groups are cut at quantiles of the positive and of the negative rows, right before and right after each
+    quantile.  So a score that many rows share has a group of its own, and every other group holds a small
+    share of either class.
+    """
     counts = _score_counts(spark, root)
-    splits = sorted(set(b for b in counts.approxQuantile("score", [i / bins for i in range(1, bins)], 1e-4)))
+    cuts = max(1, bins // 4)
+    quantiles = [
+        q for side in (0, 1)
+        for q in _scored(spark, root).filter(F.col("positive") == side).approxQuantile("score", [i / cuts for i in range(1, cuts)], 1e-4)
+    ]
+    splits = sorted({x for q in quantiles for x in (q, nextafter(q, inf))})
     binned = with_bucket(counts, "score", splits, "bin").groupBy("bin").agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
     )
@@ -219,13 +231,13 @@ def area_under_roc_binned(spark: SparkSession, root: str, bins: int = 1000) -> D
     )
     prev = Window.orderBy(F.col("bin").desc())
     seg = pts.select(
-        (F.col("fp") / F.col("N")).alias("x"), (F.col("tp") / F.col("P")).alias("y"),
-        F.coalesce(F.lag(F.col("fp") / F.col("N")).over(prev), F.lit(0.0)).alias("x0"),
-        F.coalesce(F.lag(F.col("tp") / F.col("P")).over(prev), F.lit(0.0)).alias("y0"),
+        F.try_divide("fp", "N").alias("x"), F.try_divide("tp", "P").alias("y"),
+        F.coalesce(F.lag(F.try_divide("fp", "N")).over(prev), F.lit(0.0)).alias("x0"),
+        F.coalesce(F.lag(F.try_divide("tp", "P")).over(prev), F.lit(0.0)).alias("y0"),
         "P", "N",
     )
     area = F.sum((F.col("x") - F.col("x0")) * (F.col("y") + F.col("y0")) / 2)
-    return seg.agg(F.when(F.first("P") * F.first("N") > 0, area).alias("auc"))
+    return seg.agg(F.when((F.first("P") > 0) & (F.first("N") > 0), area).alias("auc"))
 
 
 # Reference SQL (DuckDB) of the reports above, over the raw tables.

@@ -91,6 +91,12 @@ def _screened(spark: SparkSession, root: str, width: int, height: int) -> DataFr
     )
 
 
+def _write_rejected(screened: DataFrame, path: str) -> None:
+    screened.filter(F.col("reject_reason").isNotNull()).select(
+        "path", "name", "width", "height", "depth", "reject_reason"
+    ).write.mode("overwrite").parquet(path)
+
+
 def quarantine_images(spark: SparkSession, root: str, width: int = SIDE, height: int = SIDE,
                       out: str | None = None) -> DataFrame:
     """Every decoded bitmap with its reject reason (null when accepted).
@@ -102,9 +108,7 @@ def quarantine_images(spark: SparkSession, root: str, width: int = SIDE, height:
     screened.filter(F.col("reject_reason").isNull()).drop("reject_reason").write.mode("overwrite").parquet(
         f"{target}/accepted"
     )
-    screened.filter(F.col("reject_reason").isNotNull()).select(
-        "path", "name", "width", "height", "depth", "reject_reason"
-    ).write.mode("overwrite").parquet(f"{target}/rejected")
+    _write_rejected(screened, f"{target}/rejected")
     return screened.select("path", "name", "reject_reason")
 
 
@@ -137,6 +141,7 @@ def bitmap_ink_profile_job(spark: SparkSession, root: str, width: int = SIDE, he
         "name", "label", ink_profile(F.col("pixels"), F.col("width"), F.col("height")).alias("profile")
     )
     target = out or run_dir(spark, "bitmap_profiles")
+    _write_rejected(_screened(spark, root, width, height), f"{target}/rejected")
     text = profiles.select(
         F.concat_ws(" ", "name", F.col("label").cast("string"),
                     F.array_join(F.col("profile").cast("array<string>"), " ")).alias("line")

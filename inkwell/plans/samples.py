@@ -26,11 +26,11 @@ from inkwell.sources.samples import (
 def parse_samples_unscaled(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Named samples with raw 0..255 pixels, one per name (first valid line wins).
 
-    When ``quarantine`` is given, rejected lines and their reasons are written
-    there as Parquet.
+    Rejected lines and their reasons are written to ``quarantine`` as Parquet, by
+    default below the shared folder.
     """
-    if quarantine:
-        rejected_lines(read_table(spark, root, "sample_lines")).write.mode("overwrite").parquet(quarantine)
+    target = quarantine or f"{run_dir(spark, 'samples')}/quarantine"
+    rejected_lines(read_table(spark, root, "sample_lines")).write.mode("overwrite").parquet(target)
     return samples(spark, root).select("name", "label", "features")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.functions.binary import big_endian_u32, unsigned_bytes
-from inkwell.sources.files import file_name
 
 IMAGE_MAGIC = 2051
 LABEL_MAGIC = 2049
@@ -22,8 +21,8 @@ LABEL_SUFFIX = "-labels-idx1-ubyte"
 
 
 def archive_set(path: Column, suffix: str) -> Column:
-    """The archive set: file name without folder and without the IDX suffix."""
-    return F.regexp_replace(file_name(path), f"{suffix}$", "")
+    """The archive set: the path without a leading ``idx/`` and without the IDX suffix."""
+    return F.regexp_replace(path, f"^idx/|{suffix}$", "")
 
 
 def _present(count: Column, length: Column, header: int, record: Column) -> Column:
@@ -42,30 +41,30 @@ def image_headers(archives: DataFrame) -> DataFrame:
         archive_set(F.col("path"), IMAGE_SUFFIX).alias("set"),
         big_endian_u32(c, 0).alias("magic"),
         big_endian_u32(c, 4).alias("count"),
-        big_endian_u32(c, 8).cast("int").alias("height"),
-        big_endian_u32(c, 12).cast("int").alias("width"),
+        big_endian_u32(c, 8).alias("height"),
+        big_endian_u32(c, 12).alias("width"),
         F.length(c).alias("length"),
     ).filter((F.col("magic") == IMAGE_MAGIC) & F.col("width").isNotNull())
-    rc = (F.col("height") * F.col("width")).cast("long")
+    rc = F.try_multiply("height", "width")  # null where a corrupt header overflows
     return heads.withColumn("present", F.when(rc > 0, _present(F.col("count"), F.col("length"), 16, rc)).otherwise(0))
 
 
 def read_images(archives: DataFrame) -> DataFrame:
     """One row per stored image: ``set, ordinal, width, height, pixels``."""
     heads = image_headers(archives)
-    rc = F.col("height") * F.col("width")
+    rc = F.try_multiply("height", "width")
     records = F.when(
         F.col("present") > 0,
         F.transform(
             F.sequence(F.lit(0).cast("long"), F.col("present") - 1),
             lambda i: F.struct(
                 i.alias("ordinal"),
-                F.substr(F.col("content"), (16 + i * rc + 1).cast("int"), rc.cast("int")).alias("bytes"),
+                F.substr(F.col("content"), F.try_add(F.try_multiply(i, rc), F.lit(17)).try_cast("int"), rc.try_cast("int")).alias("bytes"),
             ),
         ),
     ).otherwise(F.array())
     exploded = heads.select("set", "width", "height", F.inline(records))
-    return exploded.select("set", "ordinal", "width", "height", unsigned_bytes(F.col("bytes")).alias("pixels"))
+    return exploded.select("set", "ordinal", F.col("width").try_cast("int").alias("width"), F.col("height").try_cast("int").alias("height"), unsigned_bytes(F.col("bytes")).alias("pixels"))
 
 
 def label_headers(archives: DataFrame) -> DataFrame:

@@ -20,9 +20,9 @@ LABEL_PATTERN = r"(?:\+?(?:0*+[1-9]|0++)(?:\.0*+)?|-0++(?:\.0*+)?|[+-]?\.0++)"
 PIXEL_PATTERN = r"(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?)|0++)"
 # A valid cleaned line: name, label, then at least one pixel, single spaces.
 # Possessive quantifiers keep the match linear in the line length.
-VALID_LINE_PATTERN = rf"^[^ \t]++ {LABEL_PATTERN}(?: {PIXEL_PATTERN})++$"
+VALID_LINE_PATTERN = rf"^[^ \t]++ {LABEL_PATTERN}(?: {PIXEL_PATTERN})++\z"
 # Any decimal number, for telling a bad label from a bad pixel.
-NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 
 BOM = "\ufeff"  # byte-order mark that some writers put before the first field
 
@@ -56,27 +56,15 @@ def reject_reason(clean: Column) -> Column:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Per-line parsing is CPU-bound; a large input already arrives in many
-    splits and is left as it is, so this adds no shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``clean`` and ``reject_reason`` to raw ``(file, line_no, line)`` rows."""
     clean = clean_line(F.col("line"))
-    return spread(lines).withColumn("clean", clean).withColumn("reject_reason", reject_reason(F.col("clean")))
+    return lines.withColumn("clean", clean).withColumn("reject_reason", reject_reason(F.col("clean")))
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
     """Valid lines with ``file, line_no, name, clean``; repeats kept."""
-    cleaned = spread(lines).select("file", "line_no", clean_line(F.col("line")).alias("clean"))
+    cleaned = lines.select("file", "line_no", clean_line(F.col("line")).alias("clean"))
     return cleaned.filter(is_valid(F.col("clean"))).select(
         "file", "line_no", F.substring_index("clean", " ", 1).alias("name"), "clean"
     )

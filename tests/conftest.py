@@ -45,7 +45,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="inkwell-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="inkwell-tests-"))
     yield session
 
 
