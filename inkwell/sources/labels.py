@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+(?![\s\S])"
 
 
 def parse_label_lines(lines: DataFrame) -> DataFrame:

@@ -19,10 +19,11 @@ LABEL_PATTERN = r"(?:\+?(?:0*+[1-9]|0++)(?:\.0*+)?|-0++(?:\.0*+)?|[+-]?\.0++)"
 # A pixel is a decimal integer 0..255, leading zeros allowed.
 PIXEL_PATTERN = r"(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?)|0++)"
 # A valid cleaned line: name, label, then at least one pixel, single spaces.
-# Possessive quantifiers keep the match linear in the line length.
-VALID_LINE_PATTERN = rf"^[^ \t]++ {LABEL_PATTERN}(?: {PIXEL_PATTERN})++\z"
+# Possessive quantifiers keep the match linear in the line length.  The end is
+# spelled out, because ``$`` would also match before a final line break.
+VALID_LINE_PATTERN = rf"^[^ \t]++ {LABEL_PATTERN}(?: {PIXEL_PATTERN})++(?![\s\S])"
 # Any decimal number, for telling a bad label from a bad pixel.
-NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
+NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?![\s\S])"
 
 BOM = "\ufeff"  # byte-order mark that some writers put before the first field
 

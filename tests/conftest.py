@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 PROJECT_TABLES = [
     "sample_lines", "label_lines", "raw_images", "bitmap_files", "idx_archives",
-    "auction_bids", "prediction_rows", "label_index", "feature_rows",
+    "auction_bids", "prediction_rows", "label_index", "feature_rows", "pages",
 ]
 
 
