@@ -5,10 +5,13 @@ similar nodes together; each candidate pair then compares its signatures batch b
 soon as the chance that the pair is similar enough falls below ``miss``.  Pairs that survive are
 confirmed on their full sets.
 
-Bands do not list all pairs of a bucket.  First every node is compared with the leaders of its buckets,
-which are few, since bands agree on them.  That joins most of a group.  Then the nodes of different components
-that still share at least two buckets are compared, so no link that would join two is missed.  Two
-buckets, because texts that have only a common passage in common meet in one far more often.
+Bands do not list all pairs of a bucket.  A shingle that no other candidate has is *private*: it can only
+lower a similarity, so the counts of the other shingles bound what two nodes can share, and pairs that
+cannot reach the threshold are never formed.  First every node is compared with the leader of each of its
+buckets, the node with the smallest private share.  In a group of edited copies that is the one closest to
+the original, so this joins most of the group.  Then nodes of different components that still share at least
+two buckets are compared, so no link that would join two is missed.  Two buckets, because texts that have
+only a common passage in common meet in one far more often.
 
 Edge cases: a text without words has an empty set and is linked with nothing; fewer words than a shingle
 count as one shingle; rows without ``doc_id`` are linked with nothing and kept.
@@ -34,6 +37,8 @@ from inkwell.session import materialize, read_table
 BANDS, ROWS = 36, 5
 #: Signature values compared before the posterior is looked at again.
 BATCH = 36
+#: Shingles are counted in so many parts by hash; two nodes share no more of a part than the smaller count.
+PARTS = 16
 #: Bits that number the documents of one slab when shingles are sorted.
 _SLAB_BITS = 12
 
@@ -84,15 +89,17 @@ def _sketch(size: int):
                 n = len(offsets) - 1
                 signatures = np.stack([signature(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])])
                 bands = (signatures.reshape(n, BANDS, ROWS).astype(np.uint64) * weights).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
+                part = np.repeat(np.arange(n) * PARTS, np.diff(offsets)) + (hashes % np.uint64(PARTS)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"][at : at + n],
                         pa.array(np.diff(offsets)),
+                        pa.FixedSizeListArray.from_arrays(np.bincount(part, minlength=n * PARTS).astype(np.int32), PARTS).cast(pa.list_(pa.int32())),
                         pa.array(node_ids(hashes, offsets)),
                         pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), mix(bands).view(np.int64).ravel()),
                         pa.array([x.tobytes() for x in signatures.astype(np.uint8)], pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "node", "bands", "signature"],
+                    ["doc_id", "n_shingles", "parts", "node", "bands", "signature"],
                 )
                 at += n
 
@@ -117,7 +124,7 @@ def least_matches(similarity: float, miss: float) -> list[int]:
 
 
 def _survivors(bounds: list[int]):
-    """Keep the pairs that no batch of their signatures rules out, with their matches."""
+    """Keep the pairs that no batch of their signatures rules out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,7 +137,7 @@ def _survivors(bounds: list[int]):
                 matches[active] += (left[active, part] == right[active, part]).sum(axis=1)
                 active = active[matches[active] >= bound]
             chosen = pa.array(active)
-            yield pa.RecordBatch.from_arrays([batch["a"].take(chosen), batch["b"].take(chosen), pa.array(matches[active])], ["a", "b", "matches"])
+            yield pa.RecordBatch.from_arrays([batch["a"].take(chosen), batch["b"].take(chosen)], ["a", "b"])
 
     return run
 
@@ -165,6 +172,20 @@ def _own_text(size: int):
     return run
 
 
+def _node_shingles(size: int):
+    """One row for each different shingle of each node."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, at = batch["node"].to_numpy(), 0
+            for hashes, offsets in shingle_sets(batch["text"], size):
+                owners = nodes[at : at + len(offsets) - 1]
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(owners, np.diff(offsets))), pa.array(hashes.view(np.int64))], ["node", "shingle"])
+                at += len(owners)
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss: float = 1e-6) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -173,52 +194,63 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = materialize(
-        docs.mapInArrow(_sketch(shingle), "doc_id long, n_shingles long, node long, bands array<long>, signature binary"), "near_duplicates"
+        docs.mapInArrow(_sketch(shingle), "doc_id long, n_shingles long, parts array<int>, node long, bands array<long>, signature binary"), "near_duplicates"
     )
     usable = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     nodes = usable.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    bands = usable.select("node", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
-    # A bucket's leader is the node with the smallest id after a change of bits that differs by band.
-    bands = bands.withColumn("salt", F.element_at(F.array(*(F.lit(x) for x in (0, 0x5DEECE66D1234567, -0x2545F4914F6CDD1D, 0x1B873593CC9E2D51))), F.col("band") % 4 + 1))
-    order = F.col("node").bitwiseXOR(F.col("salt"))
-    buckets = bands.groupBy("bucket").agg(F.min(order).alias("low"), F.max(order).alias("high")).filter("low != high")
-    crowded = materialize(bands.join(buckets, "bucket").select("bucket", "node", "n_shingles", F.col("low").bitwiseXOR(F.col("salt")).alias("leader")), "near_duplicates")
+    bands = usable.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    buckets = bands.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low != high")
+    crowded = materialize(bands.join(buckets, "bucket", "left_semi"), "near_duplicates")
     signatures = materialize(
-        usable.join(crowded.select("node").distinct(), "node", "left_semi").select("node", "signature").dropDuplicates(["node"]), "near_duplicates"
+        usable.join(crowded.select("node").distinct(), "node", "left_semi").select("node", "parts", "signature").dropDuplicates(["node"]), "near_duplicates"
     )
     named = nodes.join(signatures.select("node"), "node", "left_semi")
     texts = materialize(docs.join(named, "doc_id").select("node", "text").mapInArrow(_own_text(shingle), "node long, text string").dropDuplicates(["node"]), "near_duplicates")
 
+    # Private shingles are found without a join: their smallest and largest owner are the same.
+    owners = texts.mapInArrow(_node_shingles(shingle), "node long, shingle long").groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    private = owners.filter("node = last").groupBy("node").agg(F.array(*(F.count_if(F.col("shingle") % PARTS == i) for i in range(PARTS))).alias("private"))
+    common = [F.col("parts")[i] - F.coalesce(F.col("private")[i], F.lit(0)) for i in range(PARTS)]
+    counts = signatures.join(private, "node", "left").select("node", F.array(*common).cast("array<int>").alias("common"), sum(common).alias("n_common"))
+    crowded = materialize(crowded.join(counts, "node").filter(f"100 * n_common >= {percent} * n_shingles"), "near_duplicates")
+    most = " + ".join(f"least(common[{i}], other_common[{i}])" for i in range(PARTS))
+    can_link = f"{100 + percent} * ({most}) >= {percent} * (n_shingles + other_n_shingles)"
+
     def beside(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
         for end, side in (("a", "left"), ("b", "right")):
             pairs = pairs.join(table.select(F.col("node").alias(end), F.col(column).alias(side)), end)
         return pairs
 
     bounds = least_matches(percent / 100, miss)
-    survivors = lambda pairs: beside(pairs, signatures, "signature").mapInArrow(_survivors(bounds), "a long, b long, matches long")
+    survivors = lambda pairs: beside(pairs, signatures, "signature").mapInArrow(_survivors(bounds), "a long, b long")
     confirmed = lambda pairs: beside(pairs, texts, "text").mapInArrow(_confirm(shingle, percent), "a long, b long")
 
-    led = survivors(crowded.filter("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct())
-    links = materialize(confirmed(led.select("a", "b")), "near_duplicates")
+    closest = F.max(F.struct((F.col("n_common") / F.col("n_shingles")).alias("share"), F.col("node").alias("leader"), F.col("n_shingles").alias("other_n_shingles"), F.col("common").alias("other_common")))
+    leaders = materialize(crowded.groupBy("bucket").agg(closest.alias("closest")).select("bucket", "closest.*"), "near_duplicates")
+    led = crowded.join(leaders, "bucket").filter(f"node != leader AND {can_link}").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    links = materialize(confirmed(survivors(led)), "near_duplicates")
     joined = connected_components(links)
 
-    # Pairs between components that still share two buckets, if their sizes allow the similarity.
-    member = crowded.join(joined, "node", "left").select("bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
-    split = member.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
-    member = member.join(split, "bucket", "left_semi").groupBy("node", "n_shingles", "component").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
-    twice = (
-        member.select("node", "n_shingles", "component", "buckets", F.posexplode("buckets").alias("at", "one"))
-        .withColumn("two", F.explode(F.slice("buckets", F.col("at") + 2, F.size("buckets"))))
-        .select(F.xxhash64("one", "two").alias("bucket"), "node", "n_shingles", "component")
+    # Pairs between components.  In each bucket only nodes outside the leader's component look for partners, and
+    # a pair is formed in the first bucket that both share.
+    member = crowded.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")).join(leaders.select("bucket", "leader"), "bucket")
+    home = F.max(F.when(F.col("node") == F.col("leader"), F.col("component")))
+    split = member.groupBy("bucket").agg(home.alias("home"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    member = (
+        member.join(split.select("bucket", "home"), "bucket")
+        .groupBy("node", "n_shingles", "common", "component")
+        .agg(F.collect_set(F.struct("bucket", "home")).alias("places"))
+        .filter("size(places) > 1")
+        .select("node", "n_shingles", "common", "component", F.sort_array("places.bucket").alias("buckets"), F.inline("places"))
     )
-    split = twice.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
-    member = materialize(twice.join(split, "bucket", "left_semi"), "near_duplicates")
-    other = member.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("node", "n_shingles", "component")))
+    member = materialize(member, "near_duplicates")
+    other = member.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("node", "n_shingles", "common", "component", "buckets")))
     between = (
-        member.join(other, "bucket")
-        .filter(f"component < other_component AND 100 * least(n_shingles, other_n_shingles) >= {percent} * greatest(n_shingles, other_n_shingles)")
+        member.filter("component != home")
+        .join(other, "bucket")
+        .filter(f"component != other_component AND (other_component = home OR component < other_component) AND {can_link}")
+        .filter("array_intersect(buckets, other_buckets)[0] = bucket AND size(array_intersect(buckets, other_buckets)) > 1")
         .select(F.col("node").alias("a"), F.col("other_node").alias("b"))
-        .distinct()
     )
     more = materialize(confirmed(survivors(between)), "near_duplicates")
     components = connected_components(links.unionByName(more)) if not more.isEmpty() else joined
