@@ -1,8 +1,9 @@
 """Find benchmark items inside training documents, also when they were edited or paraphrased.
 
-Rare word sequences of the test items are seeds.  A document passage that holds seeds of an item is then
-aligned with it by Smith-Waterman over words, which allows changed, missing and added words.  The score is
-the share of the item's words that the best alignment keeps, after the cost of edits.
+All short word sequences of the test items are seeds, however many items share them.  A document passage
+that holds a seed of an item is then aligned with it by Smith-Waterman over words, which allows changed,
+missing and added words.  The score is the share of the item's words that the best alignment keeps, after
+the cost of edits.  Items of which a document has too few words for the least score are left out before that.
 
 Items are read in blocks of bounded size; each block's seed index goes to all tasks, which read every
 document whole.  Documents are never shuffled.
@@ -22,12 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkwell.llm.tokens import LOWER, flat_texts, slabs, slice_hashes, word_hashes
+from inkwell.llm.tokens import LOWER, flat_texts, mix, slabs, slice_hashes, word_hashes
 from inkwell.llm.windows import ragged
 from inkwell.session import read_table
 
-#: Words in a seed, and items that may share one before it counts as common.
-SEED, RARE = 3, 5
+#: Words in a seed.
+SEED = 3
+#: Pairs of a document's seed and an item that are held at once.
+PAIRS = 1 << 20
 #: Bytes of item text whose index is held by a task at once.
 BLOCK_BYTES = 8 << 20
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -67,6 +70,11 @@ def smith_waterman(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
     return best
 
 
+def _slots(words: np.ndarray, documents: np.ndarray, size: int) -> np.ndarray:
+    """Where a table of ``size`` (a power of two) marks that a document has a word."""
+    return (mix(words + mix(documents.astype(np.uint64) + np.uint64(1))) & np.uint64(size - 1)).astype(np.int64)
+
+
 def _align(ids: list[int], texts: list[str], least: float, drop: bool = False):
     """Match documents with one block of items; ``drop`` gives the documents without a match instead."""
     index: dict = {}
@@ -75,14 +83,6 @@ def _align(ids: list[int], texts: list[str], least: float, drop: bool = False):
         words, places = _words(*flat_texts(pa.array(texts, pa.string())))
         hashes, starts, owner = _seeds(words, places)
         order = np.argsort(hashes, kind="stable")
-        ranked = hashes[order]
-        heads = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1]))) if len(ranked) else np.empty(0, np.int64)
-        counts = np.diff(heads, append=len(ranked))
-        common = np.repeat(counts > RARE, counts)
-        # An item made of common sequences alone keeps them all.
-        only_common = np.bincount(owner[order], ~common, len(texts)) == 0
-        keep = ~common | only_common[owner[order]]
-        order = order[keep]
         values, first, count = np.unique(hashes[order], return_index=True, return_counts=True)
         index.update(words=words, places=places, seeds=values, first=first, count=count, item=owner[order], at=starts[order] - places[owner[order]])
 
@@ -97,34 +97,43 @@ def _align(ids: list[int], texts: list[str], least: float, drop: bool = False):
                 hashes, starts, owner = _seeds(words, places)
                 near = np.minimum(np.searchsorted(index["seeds"], hashes), len(index["seeds"]) - 1)
                 hit = np.flatnonzero(index["seeds"][near] == hashes)
-                slots = ragged(index["first"][near[hit]], index["count"][near[hit]])
-                hit = np.repeat(hit, index["count"][near[hit]])
-                item, document = index["item"][slots], owner[hit]
-                # Where the item would begin in the document; hits of one copy agree up to a few edits.
-                begin = starts[hit] - index["at"][slots]
-                width = np.maximum(sizes[item] // 2, 4)
-                order = np.lexsort((begin, item, document))
-                item, document, begin, width = item[order], document[order], begin[order], width[order]
-                new = np.ones(len(item), bool)
-                new[1:] = (item[1:] != item[:-1]) | (document[1:] != document[:-1]) | (begin[1:] - begin[:-1] > width[1:])
-                heads = np.flatnonzero(new)
-                hits = np.diff(heads, append=len(item))
-                # One shared seed is chance unless the item has hardly more of them.
-                heads = heads[(hits >= 2) | (sizes[item[heads]] <= 2 * SEED)]
-                for part in np.array_split(heads, len(heads) // 500 + 1):
-                    if not len(part):
-                        continue
-                    own, doc = item[part], document[part]
-                    low = np.maximum(begin[part] - width[part], places[doc])
-                    length = np.minimum(begin[part] + 2 * sizes[own] + width[part], places[doc + 1]) - low
-                    rows = [np.zeros((len(part), int(n.max())), np.uint64) for n in (length, sizes[own])]
-                    for row, source, start, n in ((rows[0], words, low, length), (rows[1], index["words"], index["places"][own], sizes[own])):
-                        row[np.arange(row.shape[1]) < n[:, None]] = source[ragged(start, n)]
-                    score = smith_waterman(*rows) / (MATCH * sizes[own])
-                    good = score >= least
-                    numbers.append(doc[good] + first)
-                    items.append(own[good])
-                    scores.append(score[good])
+                has = np.zeros(1 << (len(words).bit_length() + 4), bool)
+                has[_slots(words, np.repeat(np.arange(last - first), np.diff(places)), len(has))] = True
+                shares = np.cumsum(index["count"][near[hit]]) // PAIRS
+                for hit in np.split(hit, np.flatnonzero(np.diff(shares)) + 1):
+                    slots = ragged(index["first"][near[hit]], index["count"][near[hit]])
+                    hit = np.repeat(hit, index["count"][near[hit]])
+                    item, document = index["item"][slots], owner[hit]
+                    # Where the item would begin in the document; hits of one copy agree up to a few edits.
+                    begin = starts[hit] - index["at"][slots]
+                    width = np.maximum(sizes[item] // 2, 4)
+                    order = np.lexsort((begin, item, document))
+                    item, document, begin, width = item[order], document[order], begin[order], width[order]
+                    new = np.ones(len(item), bool)
+                    new[1:] = (item[1:] != item[:-1]) | (document[1:] != document[:-1]) | (begin[1:] - begin[:-1] > width[1:])
+                    heads = np.flatnonzero(new)
+                    # Every kept word adds one word's share to the score at most.
+                    possible = [np.empty(0, np.int64)]
+                    for part in np.array_split(heads, len(heads) // 20_000 + 1):
+                        if len(part):
+                            n = sizes[item[part]]
+                            present = has[_slots(index["words"][ragged(index["places"][item[part]], n)], np.repeat(document[part], n), len(has))]
+                            possible.append(part[np.add.reduceat(present, np.cumsum(n) - n, dtype=np.int64) >= least * n])
+                    heads = np.concatenate(possible)
+                    for part in np.array_split(heads, len(heads) // 500 + 1):
+                        if not len(part):
+                            continue
+                        own, doc = item[part], document[part]
+                        low = np.maximum(begin[part] - width[part], places[doc])
+                        length = np.minimum(begin[part] + 2 * sizes[own] + width[part], places[doc + 1]) - low
+                        rows = [np.zeros((len(part), int(n.max())), np.uint64) for n in (length, sizes[own])]
+                        for row, source, start, n in ((rows[0], words, low, length), (rows[1], index["words"], index["places"][own], sizes[own])):
+                            row[np.arange(row.shape[1]) < n[:, None]] = source[ragged(start, n)]
+                        score = smith_waterman(*rows) / (MATCH * sizes[own])
+                        good = score >= least
+                        numbers.append(doc[good] + first)
+                        items.append(own[good])
+                        scores.append(score[good])
             number, item, score = np.concatenate(numbers), np.concatenate(items), np.concatenate(scores)
             if drop:
                 clean = np.ones(batch.num_rows, bool)

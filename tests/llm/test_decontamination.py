@@ -44,3 +44,15 @@ def test_planted_items(spark):
     assert {(r.doc_id, r.item_id) for r in got} == truth | {(None, 3), (903, 33)} and len(got) == len(truth) + 2
     assert all(0.5 <= r.score <= 1 for r in got)
     assert find_contamination(frame, benchmark.limit(0)).collect() == find_contamination(frame.limit(0), benchmark).collect() == []
+
+
+def test_items_of_one_template(spark):
+    """Made-up questions that differ in one word are found, also with a changed word."""
+    places = ["france", "peru", "kenya", "japan", "norway", "chile", "india", "egypt"]
+    items = [(i, f"what is the capital city of {place}") for i, place in enumerate(places)]
+    filler = " ".join(f"other{i}" for i in range(40))
+    docs = [(i, f"{filler} {text} {filler}") for i, text in items]
+    docs += [(100 + i, f"{filler} {text.replace('capital', 'largest')} {filler}") for i, text in items]
+    found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    scores = {(r.doc_id, r.item_id): r.score for r in found}
+    assert all(scores[i, i] == 1 and scores[100 + i, i] == 11 / 14 for i, _ in items)
