@@ -106,11 +106,12 @@ def _align(ids: list[int], texts: list[str], least: float, drop: bool = False):
                     item, document = index["item"][slots], owner[hit]
                     # Where the item would begin in the document; hits of one copy agree up to a few edits.
                     begin = starts[hit] - index["at"][slots]
-                    width = np.maximum(sizes[item] // 2, 4)
-                    order = np.lexsort((begin, item, document))
-                    item, document, begin, width = item[order], document[order], begin[order], width[order]
+                    # One alignment serves all hits whose begins lie in the same half item length.
+                    cell = begin // np.maximum(sizes[item] // 2, 4)
+                    order = np.lexsort((cell, item, document))
+                    item, document, cell = item[order], document[order], cell[order]
                     new = np.ones(len(item), bool)
-                    new[1:] = (item[1:] != item[:-1]) | (document[1:] != document[:-1]) | (begin[1:] - begin[:-1] > width[1:])
+                    new[1:] = (item[1:] != item[:-1]) | (document[1:] != document[:-1]) | (cell[1:] != cell[:-1])
                     heads = np.flatnonzero(new)
                     # Every kept word adds one word's share to the score at most.
                     possible = [np.empty(0, np.int64)]
@@ -124,8 +125,10 @@ def _align(ids: list[int], texts: list[str], least: float, drop: bool = False):
                         if not len(part):
                             continue
                         own, doc = item[part], document[part]
-                        low = np.maximum(begin[part] - width[part], places[doc])
-                        length = np.minimum(begin[part] + 2 * sizes[own] + width[part], places[doc + 1]) - low
+                        # A copy with the least score has at most so many words added.
+                        width, added = np.maximum(sizes[own] // 2, 4), np.ceil(MATCH * sizes[own] * (1 - least)).astype(np.int64)
+                        low = np.maximum(cell[part] * width - added, places[doc])
+                        length = np.minimum((cell[part] + 1) * width + sizes[own] + added, places[doc + 1]) - low
                         rows = [np.zeros((len(part), int(n.max())), np.uint64) for n in (length, sizes[own])]
                         for row, source, start, n in ((rows[0], words, low, length), (rows[1], index["words"], index["places"][own], sizes[own])):
                             row[np.arange(row.shape[1]) < n[:, None]] = source[ragged(start, n)]

@@ -56,3 +56,11 @@ def test_items_of_one_template(spark):
     found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
     scores = {(r.doc_id, r.item_id): r.score for r in found}
     assert all(scores[i, i] == 1 and scores[100 + i, i] == 11 / 14 for i, _ in items)
+
+
+def test_copy_after_a_repeated_phrase(spark):
+    """A made-up item is found behind many repeats of a phrase that it also has."""
+    item = "one two three four " + " ".join(f"word{i}" for i in range(16))
+    docs = [(1, "one two three four and so on " * 30 + item), (2, "one two three four and so on " * 30)]
+    found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(1, 7, 1.0)]
