@@ -29,6 +29,8 @@ from inkwell.session import read_table
 
 #: Words in a seed.
 SEED = 3
+#: Items with fewer words than this are short: half of one may be an everyday phrase.
+SHORT = 10
 #: Pairs of a document's seed and an item that are held at once.
 PAIRS = 1 << 20
 #: Bytes of item text whose index is held by a task at once.
@@ -70,6 +72,16 @@ def smith_waterman(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
     return best
 
 
+def least_scores(sizes: np.ndarray, least: float) -> np.ndarray:
+    """The score from which an item of so many words counts as found.
+
+    A short item must be there but for one word, whose match is lost and which may cost an edit; one with
+    hardly more words than a seed must be there whole.
+    """
+    nearly = np.where(sizes <= SEED + 1, 1.0, (MATCH * sizes - MATCH + MISMATCH) / (MATCH * np.maximum(sizes, 1)))
+    return np.where(sizes < SHORT, np.maximum(nearly, least), least)
+
+
 def _slots(words: np.ndarray, documents: np.ndarray, size: int) -> np.ndarray:
     """Where a table of ``size`` (a power of two) marks that a document has a word."""
     return (mix(words + mix(documents.astype(np.uint64) + np.uint64(1))) & np.uint64(size - 1)).astype(np.int64)
@@ -89,6 +101,7 @@ def _align(ids: list[int], texts: list[str], least: float, drop: bool = False):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prepare()
         sizes = np.diff(index["places"])
+        needed = least_scores(sizes, least)
         for batch in batches:
             data, offsets = flat_texts(batch["text"])
             numbers, items, scores = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
@@ -119,21 +132,21 @@ def _align(ids: list[int], texts: list[str], least: float, drop: bool = False):
                         if len(part):
                             n = sizes[item[part]]
                             present = has[_slots(index["words"][ragged(index["places"][item[part]], n)], np.repeat(document[part], n), len(has))]
-                            possible.append(part[np.add.reduceat(present, np.cumsum(n) - n, dtype=np.int64) >= least * n])
+                            possible.append(part[np.add.reduceat(present, np.cumsum(n) - n, dtype=np.int64) >= needed[item[part]] * n])
                     heads = np.concatenate(possible)
                     for part in np.array_split(heads, len(heads) // 500 + 1):
                         if not len(part):
                             continue
                         own, doc = item[part], document[part]
                         # A copy with the least score has at most so many words added.
-                        width, added = np.maximum(sizes[own] // 2, 4), np.ceil(MATCH * sizes[own] * (1 - least)).astype(np.int64)
+                        width, added = np.maximum(sizes[own] // 2, 4), np.ceil(MATCH * sizes[own] * (1 - needed[own])).astype(np.int64)
                         low = np.maximum(cell[part] * width - added, places[doc])
                         length = np.minimum((cell[part] + 1) * width + sizes[own] + added, places[doc + 1]) - low
                         rows = [np.zeros((len(part), int(n.max())), np.uint64) for n in (length, sizes[own])]
                         for row, source, start, n in ((rows[0], words, low, length), (rows[1], index["words"], index["places"][own], sizes[own])):
                             row[np.arange(row.shape[1]) < n[:, None]] = source[ragged(start, n)]
                         score = smith_waterman(*rows) / (MATCH * sizes[own])
-                        good = score >= least
+                        good = score >= needed[own]
                         numbers.append(doc[good] + first)
                         items.append(own[good])
                         scores.append(score[good])
@@ -170,7 +183,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.5
     """``doc_id``, ``item_id`` and ``score`` for every document that holds a benchmark item.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.  ``score`` is 1 for a
-    full copy; matches from ``least`` on are returned.
+    full copy; matches from ``least`` on are returned, of short items only nearly whole ones.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     columns = "doc_id long, item_id long, score double"

@@ -64,3 +64,11 @@ def test_copy_after_a_repeated_phrase(spark):
     docs = [(1, "one two three four and so on " * 30 + item), (2, "one two three four and so on " * 30)]
     found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
     assert [tuple(r) for r in found] == [(1, 7, 1.0)]
+
+
+def test_short_items_need_nearly_all_words(spark):
+    """Made-up short questions: an everyday phrase in them is no copy, a single changed word is one."""
+    items = [(1, "what is the capital of france"), (2, "the capital of france"), (3, "what is the capital city of france")]
+    docs = [(1, "it was the capital of a small kingdom"), (2, "so what is the largest capital"), (3, "tell me what is the capital of france please"), (4, "and what was the capital of france then"), (5, "near the capital city of peru")]
+    found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(3, 1), (3, 2), (3, 3), (4, 1), (4, 2)}
