@@ -118,9 +118,11 @@ HITS = (-0.6, -0.2, 0.2, 0.6, 1.0)
 
 def text_features(scores: np.ndarray, places: np.ndarray) -> np.ndarray:
     """What a text's word scores say: hits above several marks, in number and by length, and the worst word."""
-    # A word said over and over is one hit.
-    scores = np.where(np.diff(scores, prepend=-9) == 0, -2, scores)
     words = np.diff(places)
+    # A word said over and over in one text is one hit.
+    again = np.diff(scores, prepend=-9) == 0
+    again[places[:-1][words > 0]] = False
+    scores = np.where(again, -2, scores)
     totals = lambda x: np.diff(np.concatenate(([0], np.cumsum(x)))[places])
     hits = np.stack([totals(scores > mark) for mark in HITS], axis=1)
     worst = np.full(len(words), -2.0)

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from inkwell.llm.quality import document_quality, fit_non_negative, score_quality
-from inkwell.llm.toxicity import document_toxicity, score_toxicity, triple_vectors, word_scores, words_of
+from inkwell.llm.toxicity import document_toxicity, score_toxicity, text_features, triple_vectors, word_scores, words_of
 
 
 @pytest.mark.parametrize(("query", "label", "least"), [(document_quality, "quality", 0.95), (document_toxicity, "toxic", 0.95)])
@@ -53,3 +53,12 @@ def test_risk_learns_without_bad_examples():
     good, bad = rng.normal(1, 1, (3000, 5)), rng.normal(-1, 1, (1000, 5))
     weights = fit_non_negative(good[:1500], np.vstack((good[1500:], bad[:500])), 0.75)
     assert (good @ weights[:-1] + weights[-1] > 0).mean() > 0.95 and (bad @ weights[:-1] + weights[-1] < 0).mean() > 0.9
+
+
+def test_equal_words_of_neighbouring_texts_all_count():
+    """Texts of one bad word each, and one that repeats it, score the same wherever they stand."""
+    scores = np.array([1.5, 1.5, 1.5, 1.5, -0.9, 1.5])
+    places = np.array([0, 1, 1, 2, 4, 6, 6])
+    together = text_features(scores, places)
+    alone = [text_features(scores[a:b], np.array([0, b - a])) for a, b in zip(places[:-1], places[1:])]
+    assert np.array_equal(together, np.vstack(alone))
