@@ -2,13 +2,16 @@
 
 Byte-level BPE never merges across the start of white space, so a text's ids are the ids of its words,
 each with the white space before it, end to end.  Most words of a corpus repeat; each different one is
-encoded once and then copied.
+encoded once and then copied.  Tokens that the vocabulary adds to the merged ones, such as the end of a
+text, have no white space in them; where one is written out in a text, it gets its own id.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +34,9 @@ class WordEncoder:
     def __init__(self, folder: str):
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+            self.added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        self.encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.added)
         self.forget()
 
     def forget(self) -> None:
@@ -43,7 +48,10 @@ class WordEncoder:
         if len(self.words) + len(words) > MOST_WORDS:
             self.forget()
         raw = text.tobytes()
-        encoded = [self.encoding.encode_ordinary(raw[a:b].decode()) for a, b in zip(starts.tolist(), ends.tolist())]
+        # Looking for added tokens word by word is slow, and few texts have any.
+        written_out = any(token.encode() in raw for token in self.added)
+        encode = partial(self.encoding.encode, allowed_special="all") if written_out else self.encoding.encode_ordinary
+        encoded = [encode(raw[a:b].decode()) for a, b in zip(starts.tolist(), ends.tolist())]
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
         new = np.cumsum(counts) - counts + len(self.ids)
         self.ids = np.concatenate((self.ids, np.fromiter((i for x in encoded for i in x), np.uint32, int(counts.sum()))))

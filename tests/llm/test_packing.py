@@ -14,15 +14,13 @@ from inkwell.llm.packing import SquareSumPacker, pack_documents
 
 TEXTS = [
     "", None, " ", "\n\n", "It's a dog's   life\r\n\tisn't it?  ", "Ünïcödé ñandú ßtraße — “quotes”…", "日本語 と 한국어 и русский", "👩‍👩‍👧 🇫🇷 é",
-    "a  b \n\nc  d 　 e\u0085 f", "<|endoftext|> <|endoftext|>x", "12345 67 ½ ²", "word " * 3000, "x" * 5000, *(f"a{w} {w} b {w}\n c" for w in WIDE_SPACES),
+    "a  b \n\nc  d 　 e\u0085 f", "<|endoftext|> <|endoftext|>x", "a <|endoftext|> b", "it's  <|endoftext|>\n\n<|endoftext|><|endoftext|>  's<|endoftext", "12345 67 ½ ²", "word " * 3000, "x" * 5000, *(f"a{w} {w} b {w}\n c" for w in WIDE_SPACES),
 ]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_ids_equal_the_tokenizer(tokenizer, small_root, spark):
