@@ -36,3 +36,25 @@ def test_links_match_all_pairs(spark, monkeypatch):
 def test_given_vectors(spark, small_root):
     rows = [(r.vec_id, r.embedding, r.label) for r in spark.read.parquet(f"{small_root}/embeddings.parquet").collect()]
     assert {r[0]: tuple(r)[1:] for r in near_duplicate_embeddings(spark, small_root).collect()} == expected(rows)
+
+
+def test_crowded_cells_stay_bounded(spark, monkeypatch):
+    """Made-up vectors of one label, a third of them equal: no task gets more than about two tiles."""
+    rng = np.random.default_rng(1)
+    same = rng.normal(size=16).astype(np.float32).tolist()
+    rows = [(i, same if i % 3 == 0 else (np.array(same) + rng.normal(size=16) * 0.15).astype(np.float32).tolist(), 0) for i in range(400)]
+    monkeypatch.setattr(embedding_join, "SHARE", 40)
+    held, link = spark.sparkContext.accumulator(0), embedding_join._link
+
+    def watched(cosine):
+        run = link(cosine)
+
+        def count(table):
+            held.add(int(len(table) > 160))
+            return run(table)
+
+        return count
+
+    monkeypatch.setattr(embedding_join, "_link", watched)
+    got = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == expected(rows) and held.value == 0
