@@ -1,7 +1,7 @@
-"""Remove passages that earlier documents already have, by relative Lempel-Ziv parsing over words.
+"""Remove passages that earlier documents already have, as stretches of words copied from them.
 
-Documents are written as copies of earlier text: a *factor* is a stretch of words that also stands in a
-reference block of an earlier document.  Only factors of at least ``window`` words count.  A word goes
+Every window of words is looked up by its hash.  A *factor* is a stretch of windows that also stands in
+one piece in an earlier document.  Only factors of at least ``window`` words count.  A word goes
 if it lies in such a factor; all blocks are judged on the input, not on what is left of it.
 
 Edge cases: a null or blank text has no words and stays; a document without ``doc_id`` is compared with
@@ -21,12 +21,11 @@ from inkwell.session import read_table
 
 
 def factors(words: np.ndarray, starts: np.ndarray, docs: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Parse the text greedily into copies of the earliest document that has them.
+    """Describe the text as copies of the earliest document that has each window.
 
-    ``starts`` are the positions where a window may begin, ``docs`` the document of each.  Every block
-    is indexed by its windows, with the first document for each.  A factor begins at a window found in
-    the index and grows while the next word also continues the copied block.  Where that ends, the next
-    window is looked up anew, so no repeat that straddles two factors is missed.
+    ``starts`` are the positions where a window may begin, ``docs`` the document of each.  Every
+    window is looked up by its hash, so no repeat that straddles two factors is missed; neighbouring
+    windows whose copies are neighbours too make one factor.
 
     Returns the index in ``starts`` where each factor begins, the position it copies and its document.
     """
