@@ -43,7 +43,7 @@ SAMPLES, SAMPLE_BYTES = 32, 256
 
 def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start and end of each word in lower-cased ``data``, and whether the phrase goes on after it."""
-    hashes, starts, ends = [], [], []
+    hashes, starts, ends, joined = [], [], [], []
     for first, last in slabs(offsets, 1 << 20):
         low = offsets[first]
         text = data[low : offsets[last]]
@@ -56,16 +56,15 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
         hashes.append(slice_hashes(BYTE_VALUES[text], begin, end) >> np.uint64(1))
         starts.append(begin + low)
         ends.append(end + low)
+        # A phrase ends where a break or a new document lies between two words.
+        breaks = np.cumsum(np.concatenate(([False], BREAKS[text])), dtype=np.int32)
+        document = np.cumsum(heads, dtype=np.int32)
+        on = np.zeros(len(begin), bool)
+        on[:-1] = (breaks[end[:-1]] == breaks[begin[1:]]) & (document[begin[:-1]] == document[begin[1:]])
+        joined.append(on)
     if not hashes:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
-    starts, ends = np.concatenate(starts), np.concatenate(ends)
-    # A phrase ends where a break or a new document lies between two words.
-    breaks = np.zeros(len(data) + 1, np.int32)
-    np.cumsum(BREAKS[data], out=breaks[1:])
-    document = np.searchsorted(offsets, starts, "right")
-    joined = np.zeros(len(starts), bool)
-    joined[:-1] = (breaks[ends[:-1]] == breaks[starts[1:]]) & (document[:-1] == document[1:])
-    return np.concatenate(hashes), starts, ends, joined
+    return np.concatenate(hashes), np.concatenate(starts), np.concatenate(ends), np.concatenate(joined)
 
 
 def triples(ids: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,13 +99,12 @@ def transducer(first: np.ndarray, second: np.ndarray, third: np.ndarray, weight:
     heads = _runs(first[pairs])
     fan = np.diff(np.append(heads, len(pairs)))
     parts = {"first": (first[pairs][heads], fan), "second": (second[pairs], state), "states": (sizes,), "third": (third[arcs],), "weight": (weight[arcs],)}
-    return {name: np.concatenate(values).astype("<u8" if name == "weight" else "<u4").tobytes() for name, values in parts.items()}
+    return {name: np.concatenate(values).astype("<u4").tobytes() for name, values in parts.items()}
 
 
 def expanded(row: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The triples and counts that a transducer accepts, in order."""
-    first, second, sizes, third = (np.frombuffer(row[n], "<u4").astype(np.int64) for n in ("first", "second", "states", "third"))
-    weight = np.frombuffer(row["weight"], "<u8").astype(np.int64)
+    first, second, sizes, third, weight = (np.frombuffer(row[n], "<u4").astype(np.int64) for n in ("first", "second", "states", "third", "weight"))
     (first, fan), (second, state) = np.split(first, 2), np.split(second, 2)
     starts = np.append(0, np.cumsum(sizes))[state]
     many = sizes[state]
@@ -167,10 +165,12 @@ def _shards(bounds: np.ndarray):
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
                 texts = batch.filter(pc.equal(batch["lang"], lang))["text"].cast(pa.large_string())
-                held[lang].append(texts)
-                size[lang] += texts.nbytes
-                if size[lang] >= SHARD_BYTES:
-                    yield from emptied(lang)
+                ends = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)))
+                for first, last in slabs(ends, SHARD_BYTES // 4):
+                    held[lang].append(texts.slice(first, last - first))
+                    size[lang] += int(ends[last] - ends[first])
+                    if size[lang] >= SHARD_BYTES:
+                        yield from emptied(lang)
             while sum(size.values()) >= 2 * SHARD_BYTES:
                 yield from emptied(max(size, key=size.get))
         for lang in list(held):
