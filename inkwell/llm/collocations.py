@@ -36,7 +36,7 @@ from inkwell.session import materialize, read_table
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 GAPS = BREAKS | np.isin(np.arange(256), list(b" \t"))
 #: Bytes of text in a shard, words sorted at once (their ids fit 21 bits), and bytes of text for each range of phrases.
-SHARD_BYTES, BLOCK_WORDS, RANGE_BYTES = 1 << 23, (1 << 21) - 8, 1 << 23
+SHARD_BYTES, BLOCK_WORDS, RANGE_BYTES = 1 << 22, (1 << 21) - 8, 1 << 23
 #: Samples that decide where a range ends, and the bytes read for each.
 SAMPLES, SAMPLE_BYTES = 32, 256
 
