@@ -205,10 +205,10 @@ def compare_fingerprints(a: str | None, b: str | None) -> float:
     return max(start, shared) / max(n, m)
 
 
-@F.pandas_udf(T.StringType())
-def fingerprint(text: pd.Series) -> pd.Series:
+@F.arrow_udf(T.StringType())
+def fingerprint(text: pa.Array) -> pa.Array:
     """Column of fingerprints of a text column."""
-    return pd.Series(fingerprint_texts(pa.array(text, pa.large_string(), from_pandas=True)), dtype=object)
+    return pa.array(fingerprint_texts(text), pa.string())
 
 
 @F.pandas_udf(T.DoubleType())
