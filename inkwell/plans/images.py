@@ -84,14 +84,16 @@ def decode_bitmaps(spark: SparkSession, root: str) -> DataFrame:
     return decode_bitmap_files(read_table(spark, root, "bitmap_files"))
 
 
-def _screened(spark: SparkSession, root: str, width: int, height: int) -> DataFrame:
+def screened_bitmaps(spark: SparkSession, root: str, width: int = SIDE, height: int = SIDE) -> DataFrame:
+    """Decoded bitmaps with a reject reason, null for those of the wanted size."""
     decoded = decode_bitmap_files(read_table(spark, root, "bitmap_files"))
     return decoded.withColumn(
         "reject_reason", bitmap_reject_reason(F.col("width"), F.col("height"), F.col("depth"), width, height)
     )
 
 
-def _write_rejected(screened: DataFrame, path: str) -> None:
+def write_rejected(screened: DataFrame, path: str) -> None:
+    """Write the rejected files of :func:`screened_bitmaps`."""
     screened.filter(F.col("reject_reason").isNotNull()).select(
         "path", "name", "width", "height", "depth", "reject_reason"
     ).write.mode("overwrite").parquet(path)
@@ -103,25 +105,25 @@ def quarantine_images(spark: SparkSession, root: str, width: int = SIDE, height:
 
     Accepted and rejected files are also written as separate Parquet outputs.
     """
-    screened = _screened(spark, root, width, height)
+    screened = screened_bitmaps(spark, root, width, height)
     target = out or run_dir(spark, "bitmap_quarantine")
     screened.filter(F.col("reject_reason").isNull()).drop("reject_reason").write.mode("overwrite").parquet(
         f"{target}/accepted"
     )
-    _write_rejected(screened, f"{target}/rejected")
+    write_rejected(screened, f"{target}/rejected")
     return screened.select("path", "name", "reject_reason")
 
 
 def accepted_bitmaps(spark: SparkSession, root: str, width: int = SIDE, height: int = SIDE) -> DataFrame:
     """Accepted bitmaps with labels: ``path, name, label, width, height, pixels``."""
-    accepted = _screened(spark, root, width, height).filter(F.col("reject_reason").isNull())
+    accepted = screened_bitmaps(spark, root, width, height).filter(F.col("reject_reason").isNull())
     return attach(accepted, _labels(spark, root)).select("path", "name", "label", "width", "height", "pixels")
 
 
 def ingest_bitmap_folder(spark: SparkSession, root: str, width: int = SIDE, height: int = SIDE,
                          out: str | None = None) -> DataFrame:
     """Bitmap folder plus label CSVs to labelled text samples; unusable files quarantined."""
-    screened = _screened(spark, root, width, height)
+    screened = screened_bitmaps(spark, root, width, height)
     target = out or run_dir(spark, "bitmap_ingest")
     screened.filter(F.col("reject_reason").isNotNull()).select(
         "path", "name", "width", "height", "depth", "reject_reason"
@@ -141,7 +143,7 @@ def bitmap_ink_profile_job(spark: SparkSession, root: str, width: int = SIDE, he
         "name", "label", ink_profile(F.col("pixels"), F.col("width"), F.col("height")).alias("profile")
     )
     target = out or run_dir(spark, "bitmap_profiles")
-    _write_rejected(_screened(spark, root, width, height), f"{target}/rejected")
+    write_rejected(screened_bitmaps(spark, root, width, height), f"{target}/rejected")
     text = profiles.select(
         F.concat_ws(" ", "name", F.col("label").cast("string"),
                     F.array_join(F.col("profile").cast("array<string>"), " ")).alias("line")
