@@ -434,7 +434,7 @@ SELECT path, name,
 FROM ({DECODE_BITMAPS_SQL})
 """
 
-_ACCEPTED_BITMAPS = f"""
+LABELLED_BITMAPS_SQL = f"""
 SELECT d.path, d.name, coalesce(l.label, -1) AS label, d.width, d.height, d.pixels
 FROM ({DECODE_BITMAPS_SQL}) d LEFT JOIN ({READ_LABEL_TABLE_SQL}) l ON d.name = l.name
 WHERE d.width = 20 AND d.height = 20 AND d.depth = 8
@@ -444,7 +444,7 @@ INGEST_BITMAP_FOLDER_SQL = f"""
 SELECT name, label, pixels,
        name || ' ' || CAST(label AS VARCHAR) || ' ' ||
        array_to_string(list_transform(pixels, lambda x: CAST(x AS VARCHAR)), ' ') AS line
-FROM ({_ACCEPTED_BITMAPS})
+FROM ({LABELLED_BITMAPS_SQL})
 """
 
 INK_COUNTS_SQL = f"""
@@ -462,16 +462,16 @@ FROM ({INK_COUNTS_SQL})
 """
 
 BITMAP_INK_PROFILE_JOB_SQL = f"""
-SELECT a.name, a.label, p.profile FROM ({_ACCEPTED_BITMAPS}) a JOIN ({INK_PROFILES_SQL}) p USING (path)
+SELECT a.name, a.label, p.profile FROM ({LABELLED_BITMAPS_SQL}) a JOIN ({INK_PROFILES_SQL}) p USING (path)
 """
 
 EXPORT_RAW_IMAGES_SQL = f"""
 SELECT name, unhex(array_to_string(list_transform(pixels, lambda x: lpad(hex(x % 256), 2, '0')), '')) AS content
-FROM ({_ACCEPTED_BITMAPS})
+FROM ({LABELLED_BITMAPS_SQL})
 """
 
 LABEL_COVERAGE_REPORT_SQL = f"""
-WITH a AS (SELECT path, label FROM ({INGEST_RAW_FOLDER_SQL}) UNION ALL SELECT path, label FROM ({_ACCEPTED_BITMAPS}))
+WITH a AS (SELECT path, label FROM ({INGEST_RAW_FOLDER_SQL}) UNION ALL SELECT path, label FROM ({LABELLED_BITMAPS_SQL}))
 SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, count(*) AS images,
        count(*) FILTER (WHERE label <> -1) AS labelled, count(*) FILTER (WHERE label = -1) AS unlabelled
 FROM a GROUP BY 1

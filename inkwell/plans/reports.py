@@ -9,7 +9,7 @@ from inkwell.plans.common import samples
 from inkwell.session import read_table
 from inkwell.sources.idx import image_headers, label_headers
 from inkwell.sources.bitmaps import bitmap_reject_reason, decode_bitmaps
-from inkwell.sources.files import folder_of
+from inkwell.sources.files import file_name, folder_of
 from inkwell.sources.labels import parse_label_lines
 from inkwell.sources.samples import rejected_lines
 from inkwell.plans.images import QUARANTINE_IMAGES_SQL
@@ -55,6 +55,21 @@ def idx_pairing_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def raw_length_report(spark: SparkSession, root: str, complete: int = 400) -> DataFrame:
+    """Raw image files per folder by byte count, to see truncation at the source.
+
+    Every visible file counts once, as ``complete``, ``shorter``, ``longer`` or ``empty``.  Only lengths are
+    shuffled, not contents.
+    """
+    path, length = F.col("path"), F.col("bytes")
+    files = read_table(spark, root, "raw_images").filter(~file_name(path).startswith(".")).select("path", F.length("content").alias("bytes"))
+    folder = F.when(path.contains("/"), F.left(path, F.length(path) - F.length(file_name(path)) - 1)).otherwise("")
+    kind = F.when(length == 0, "empty").when(length < complete, "shorter").when(length > complete, "longer").otherwise("complete")
+    return files.dropDuplicates(["path"]).groupBy(folder.alias("folder")).agg(
+        F.count("*").alias("files"), *[F.count(F.when(kind == k, 1)).alias(k) for k in ("complete", "shorter", "longer", "empty")]
+    )
+
+
 def writer_balance(spark: SparkSession, root: str) -> DataFrame:
     """Kept samples per writer (the name part before ``_``), with each writer's share and label count.
 
@@ -122,3 +137,11 @@ BITMAP_QUARANTINE_SUMMARY_SQL = f"""
 SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, reject_reason, count(*) AS files
 FROM ({QUARANTINE_IMAGES_SQL}) WHERE reject_reason IS NOT NULL GROUP BY ALL
 """
+
+RAW_LENGTH_REPORT_SQL = r"""
+WITH f AS (SELECT DISTINCT path, octet_length(content) AS n, regexp_extract(path, '[^/]*$') AS file FROM raw_images)
+SELECT CASE WHEN contains(path, '/') THEN left(path, length(path) - length(file) - 1) ELSE '' END AS folder, count(*) AS files,
+       count(*) FILTER (WHERE n = 400) AS complete, count(*) FILTER (WHERE n BETWEEN 1 AND 399) AS shorter,
+       count(*) FILTER (WHERE n > 400) AS longer, count(*) FILTER (WHERE n = 0) AS empty
+FROM f WHERE NOT starts_with(file, '.') GROUP BY 1
+"""
