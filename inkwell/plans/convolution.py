@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkwell.functions.kernels import FILTER_BANK, block_convolution as block_conv_column, filter_image, kernel
+from inkwell.functions.kernels import FILTER_BANK, Kernel, block_convolution as block_conv_column, filter_image, kernel
 from inkwell.functions.projection import with_projection_features
-from inkwell.operators.stages import ArrayAssembler, BlockConvolution
+from inkwell.operators.stages import ArrayAssembler, BlockConvolution, KernelComponents
 from inkwell.plans.common import PIXELS, SIDE, samples, square_samples, training
-from inkwell.session import persisted, run_dir
+from inkwell.session import materialize, persisted, run_dir
 from inkwell.functions.features_sql import block_convolution_sql, filter_sql, projection_sql, scaled_concat_sql
 from inkwell.sources.samples_sql import KEPT_SAMPLES_SQL
 
@@ -98,6 +98,49 @@ def convolution_feature_job(spark: SparkSession, root: str, k: int = 60, out: st
     return spark.read.parquet(target).select("name", "label", "convolution")
 
 
+#: Kernels whose components make up the multi-kernel features.
+COMPONENT_KERNELS = ("emboss", "edgeH", "edgeV")
+#: A kernel of the user's own: Scharr's horizontal gradient, halved towards grey.
+SCHARR = {"weights": [3.0, 0.0, -3.0, 10.0, 0.0, -10.0, 3.0, 0.0, -3.0], "divisor": 32.0, "bias": 128.0}
+
+
+def multi_kernel_feature_job(spark: SparkSession, root: str, k: int = 60, out: str | None = None) -> DataFrame:
+    """Block features of three kernels, each reduced to ``k`` components of its own.
+
+    All components are fitted in one pass over the training rows.  The model is saved, and the training and test
+    feature tables are written as ``split=train`` and ``split=test`` folders.
+    """
+    target = out or run_dir(spark, "multi_kernel_features")
+    # Fitting and scoring both read the pixels: parse the text once.
+    rows = materialize(square_samples(spark, root).select("name", "label", "features", "file"), "kernel_samples")
+    columns = [f"pca_convol_{n}" for n in COMPONENT_KERNELS]
+    model = KernelComponents(inputCol="features", outputCols=columns, kernelNames=list(COMPONENT_KERNELS), k=k).fit(training(rows))
+    model.write().overwrite().save(f"{target}/model")
+    split = F.when(F.col("file").startswith("train/"), "train").otherwise("test")
+    model.transform(rows).select("name", "label", *columns, split.alias("split")).write.mode("overwrite").partitionBy("split").parquet(f"{target}/features")
+    return spark.read.parquet(f"{target}/features").select("name", "label", *columns)
+
+
+def custom_kernel_feature_job(spark: SparkSession, root: str, out: str | None = None, block: int = 5, **settings) -> DataFrame:
+    """Block-convolution features with a kernel given by its weights, divisor and bias.
+
+    The settings are saved as a feature model, loaded in a new session, and the loaded copy makes the table; a row
+    that differs from the one made before saving raises.
+    """
+    target = out or run_dir(spark, "custom_kernel_features")
+    model = PipelineModel([BlockConvolution(inputCol="features", outputCol="convolution", blockSize=block, **(settings or SCHARR))])
+    model.write().overwrite().save(f"{target}/model")
+    rows = materialize(square_samples(spark, root).select("name", "label", "features"), "kernel_samples")
+    before = model.transform(rows)
+    fresh = spark.newSession()
+    loaded = PipelineModel.read().session(fresh).load(f"{target}/model")
+    made = loaded.transform(before.withColumnRenamed("convolution", "before"))
+    checked = made.select("name", "label", F.when(F.col("before").eqNullSafe(F.col("convolution")), F.col("convolution")).otherwise(
+        F.raise_error(F.lit("the loaded feature model gives other values than the saved one"))).alias("convolution"))
+    checked.write.mode("overwrite").parquet(f"{target}/features")
+    return spark.read.parquet(f"{target}/features")
+
+
 # Reference SQL (DuckDB) of the per-image queries, over the raw tables.
 _SQUARE = f"SELECT * FROM ({KEPT_SAMPLES_SQL}) WHERE len(features) = 400"
 
@@ -107,6 +150,10 @@ BLOCK_CONVOLUTION_SQL = f"""
 SELECT name, {block_convolution_sql(kernel('emboss3x3'), SIDE, 5)} AS convolution FROM ({_SQUARE})
 """
 
+CUSTOM_KERNEL_FEATURE_JOB_SQL = f"""
+SELECT name, label, {block_convolution_sql(Kernel(**SCHARR), SIDE, 5)} AS convolution FROM ({_SQUARE})
+"""
+
 FILTER_BANK_SQL = "SELECT name, " + ", ".join(
     f"{block_convolution_sql(kernel(k), SIDE, 5)} AS {_bank_column(k)}" for k in FILTER_BANK
 ) + f" FROM ({_SQUARE})"
