@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.functions.binary import low_bytes
@@ -15,7 +15,7 @@ from inkwell.sinks.files import write_files
 from inkwell.sinks.text import int_text, label_line, libsvm_line, sample_line, write_lines
 from inkwell.sources.bitmaps import bitmap_reject_reason, decode_bitmaps as decode_bitmap_files, encode_bmp
 from inkwell.sources.files import folder_of
-from inkwell.sources.idx import pair_records, read_images, read_labels, unpaired_report
+from inkwell.sources.idx import paired_records, read_images, read_labels, unpaired_counts
 from inkwell.sources.labels import attach, label_table
 from inkwell.sources import binary_sql as B
 from inkwell.sources.raw import decode_raw, raw_reject_reason
@@ -243,9 +243,8 @@ def read_idx_labels(spark: SparkSession, root: str) -> DataFrame:
     return read_labels(_archives(spark, root))
 
 
-def idx_records(spark: SparkSession, root: str) -> DataFrame:
-    archives = _archives(spark, root)
-    return pair_records(read_images(archives), read_labels(archives))
+def _record_name() -> Column:
+    return F.concat_ws("_", "set", F.col("ordinal").cast("string"))
 
 
 def pair_idx_records(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
@@ -254,30 +253,42 @@ def pair_idx_records(spark: SparkSession, root: str, report: str | None = None)
     Records present on one side only are counted per set in a side report.
     """
     archives = _archives(spark, root)
-    images, labels = read_images(archives), read_labels(archives)
-    target = report or f"{run_dir(spark, 'idx_pairing')}/unpaired"
-    unpaired_report(images, labels).write.mode("overwrite").parquet(target)
-    return pair_records(images, labels).select(
-        F.concat_ws("_", "set", F.col("ordinal").cast("string")).alias("name"), "label", "pixels"
-    )
+    unpaired_counts(archives).write.mode("overwrite").parquet(report or f"{run_dir(spark, 'idx_pairing')}/unpaired")
+    return paired_records(archives).select(_record_name().alias("name"), "label", "pixels")
 
 
 def ingest_idx_archives(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """IDX image/label archive pairs to labelled 28x28 image rows, with a label list."""
     archives = _archives(spark, root)
-    images, labels = read_images(archives), read_labels(archives)
     target = out or run_dir(spark, "idx_ingest")
-    unpaired_report(images, labels).write.mode("overwrite").parquet(f"{target}/unpaired")
-    rows = pair_records(images, labels).select("set", "ordinal", "width", "height", "label", "pixels")
-    names = F.concat_ws("_", "set", F.col("ordinal").cast("string"))
-    write_lines(rows.select(label_line(names, F.col("label")).alias("line")), "line", f"{target}/labels")
+    unpaired_counts(archives).write.mode("overwrite").parquet(f"{target}/unpaired")
+    rows = paired_records(archives).select("set", "ordinal", "width", "height", "label", "pixels")
+    write_lines(rows.select(label_line(_record_name(), F.col("label")).alias("line")), "line", f"{target}/labels")
     return rows
 
 
+def idx_conversion_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """IDX archives to labelled sample text, LIBSVM text and one bitmap file per image.
+
+    Every record is converted once into a stored table; the text and bitmap files are written from it.
+    """
+    target = out or run_dir(spark, "idx_conversion")
+    label, pixels = F.col("label"), F.col("pixels")
+    paired_records(_archives(spark, root)).withColumn("name", _record_name()).select(
+        "name", sample_line(F.col("name"), label, pixels).alias("sample_line"), libsvm_line(label, pixels).alias("libsvm_line"),
+        encode_bmp(pixels, F.col("width"), F.col("height")).alias("bitmap"),
+    ).write.mode("overwrite").parquet(f"{target}/records")
+    records = spark.read.parquet(f"{target}/records")
+    write_lines(records, "sample_line", f"{target}/samples")
+    write_lines(records, "libsvm_line", f"{target}/libsvm")
+    write_files(records.select(F.concat("name", F.lit(".bmp")).alias("name"), "bitmap"), "name", "bitmap", f"{target}/bitmaps").count()
+    return records
+
+
 def write_label_list(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One ``name label`` line per paired IDX record, written as text."""
-    records = idx_records(spark, root)
-    name = F.concat_ws("_", "set", F.col("ordinal").cast("string"))
+    records = paired_records(_archives(spark, root))
+    name = _record_name()
     rows = records.select(name.alias("name"), label_line(name, F.col("label")).alias("line"))
     write_lines(rows, "line", out or f"{run_dir(spark, 'label_list')}/labels")
     return rows
@@ -288,8 +299,8 @@ def export_pixel_grid(spark: SparkSession, root: str, out: str | None = None) ->
 
     Writes one text file per image and returns one row per image and pixel row.
     """
-    records = idx_records(spark, root)
-    name = F.concat_ws("_", "set", F.col("ordinal").cast("string"))
+    records = paired_records(_archives(spark, root))
+    name = _record_name()
     grids = records.select(
         name.alias("name"),
         F.transform(
@@ -383,6 +394,14 @@ SELECT set || '_' || CAST(ordinal AS VARCHAR) AS name,
 FROM ({INGEST_IDX_ARCHIVES_SQL})
 """
 
+IDX_CONVERSION_JOB_SQL = f"""
+SELECT n AS name, n || ' ' || CAST(label AS VARCHAR) || ' ' || array_to_string(list_transform(pixels, lambda x: CAST(x AS VARCHAR)), ' ')
+         AS sample_line,
+       array_to_string(list_concat([CAST(label AS VARCHAR)], list_filter(list_transform(range(1, len(pixels) + 1), lambda i:
+         CASE WHEN pixels[i] <> 0 THEN CAST(i AS VARCHAR) || ':' || CAST(pixels[i] AS VARCHAR) END), lambda x: x IS NOT NULL)), ' ') AS libsvm_line
+FROM (SELECT *, set || '_' || CAST(ordinal AS VARCHAR) AS n FROM ({INGEST_IDX_ARCHIVES_SQL}))
+"""
+
 EXPORT_PIXEL_GRID_SQL = f"""
 SELECT set || '_' || CAST(ordinal AS VARCHAR) AS name, CAST(r AS INTEGER) AS row,
        array_to_string(list_transform(pixels[r * width + 1 : (r + 1) * width], lambda x: CAST(x AS VARCHAR)), ' ')

@@ -92,17 +92,33 @@ def read_labels(archives: DataFrame) -> DataFrame:
     return exploded.select("set", F.col("ordinal").cast("long").alias("ordinal"), "label")
 
 
-def pair_records(images: DataFrame, labels: DataFrame) -> DataFrame:
-    """Image ``i`` with label ``i`` of the same set (inner pairing)."""
-    return images.join(labels, ["set", "ordinal"], "inner")
-
-
-def unpaired_report(images: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per set: records with an image but no label and with a label but no image."""
-    i = images.select("set", "ordinal", F.lit(1).alias("has_image"))
-    lab = labels.select("set", "ordinal", F.lit(1).alias("has_label"))
-    both = i.join(lab, ["set", "ordinal"], "full_outer")
-    return both.groupBy("set").agg(
-        F.count(F.when(F.col("has_label").isNull(), 1)).alias("images_without_label"),
-        F.count(F.when(F.col("has_image").isNull(), 1)).alias("labels_without_image"),
+def paired_records(archives: DataFrame) -> DataFrame:
+    """Image ``i`` with label ``i`` of the same set: ``set, ordinal, width, height, label, pixels``.
+
+    Archives are joined by set while still packed, and records are cut out afterwards, so no unpacked pixels are
+    shuffled; where the label files are small enough to broadcast, the image files do not move at all.
+    """
+    labels = label_headers(archives).select("set", F.col("content").alias("labels"), F.col("present").alias("labelled"))
+    both = image_headers(archives).join(labels, "set").withColumn("paired", F.least("present", "labelled")).filter("paired > 0")
+    size = F.try_multiply("height", "width")
+    records = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("paired") - 1),
+        lambda i: F.struct(
+            i.alias("ordinal"),
+            F.substr(F.col("content"), (i * size + 17).try_cast("int"), size.try_cast("int")).alias("bytes"),
+            F.conv(F.hex(F.substr(F.col("labels"), (i + 9).cast("int"), F.lit(1))), 16, 10).cast("int").alias("label"),
+        ),
+    )
+    cut = both.select("set", "width", "height", F.inline(records))
+    sides = [F.col(c).try_cast("int").alias(c) for c in ("width", "height")]
+    return cut.select("set", "ordinal", *sides, "label", unsigned_bytes(F.col("bytes")).alias("pixels"))
+
+
+def unpaired_counts(archives: DataFrame) -> DataFrame:
+    """Per set, from the headers alone: records with an image but no label and with a label but no image."""
+    images = image_headers(archives).filter("present > 0").select("set", F.col("present").alias("images"))
+    labels = label_headers(archives).filter("present > 0").select("set", F.col("present").alias("labels"))
+    i, n = F.coalesce("images", F.lit(0)), F.coalesce("labels", F.lit(0))
+    return images.join(labels, "set", "full_outer").select(
+        "set", F.greatest(i - n, F.lit(0)).alias("images_without_label"), F.greatest(n - i, F.lit(0)).alias("labels_without_image")
     )

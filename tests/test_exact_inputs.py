@@ -7,7 +7,7 @@ import pytest
 from inkwell.plans import auctions, evaluation
 from inkwell.sinks.files import write_files
 from inkwell.sources.features import read_family, write_family_folders
-from inkwell.sources.idx import pair_records, read_images, read_labels
+from inkwell.sources.idx import paired_records
 from inkwell.sources.labels import label_table
 from inkwell.sources.samples import classify_lines
 
@@ -26,7 +26,7 @@ def test_archives_pair_by_folder_and_survive_corrupt_headers(spark):
         rows.append((f"idx/{folder}/s-labels-idx1-ubyte", struct.pack(">2I", 2049, 1) + bytes([value])))
     rows.append(("idx/bad-images-idx3-ubyte", struct.pack(">4I", 2051, 9, 2**32 - 1, 2**32 - 1) + b"xx"))
     archives = spark.createDataFrame([(p, bytearray(c)) for p, c in rows], "path string, content binary")
-    paired = pair_records(read_images(archives), read_labels(archives)).collect()
+    paired = paired_records(archives).collect()
     assert sorted((r.set, r.label, r.pixels[0]) for r in paired) == [("p/s", 1, 1), ("q/s", 2, 2)]
 
 
