@@ -55,7 +55,9 @@ def test_items_of_one_template(spark):
     docs += [(100 + i, f"{filler} {text.replace('capital', 'largest')} {filler}") for i, text in items]
     found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
     scores = {(r.doc_id, r.item_id): r.score for r in found}
-    assert all(scores[i, i] == 1 and scores[100 + i, i] == 11 / 14 for i, _ in items)
+    assert scores == {(i, i): 1 for i, _ in items} | {(100 + i, i): 11 / 14 for i, _ in items}
+    other = spark.createDataFrame([(1, f"{filler} what is the capital city of nowhere {filler}")], "doc_id long, text string")
+    assert find_contamination(other, spark.createDataFrame(items, "item_id long, text string")).collect() == []
 
 
 def test_copy_after_a_repeated_phrase(spark):
@@ -72,3 +74,28 @@ def test_short_items_need_nearly_all_words(spark):
     docs = [(1, "it was the capital of a small kingdom"), (2, "so what is the largest capital"), (3, "tell me what is the capital of france please"), (4, "and what was the capital of france then"), (5, "near the capital city of peru")]
     found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(3, 1), (3, 2), (3, 3), (4, 1), (4, 2)}
+
+
+def test_all_edited_copies_above_the_limit_are_found(spark):
+    """Made-up copies with changed, missing and added words, against an alignment of every document with every item."""
+    rng = random.Random(4)
+    words = [f"word{i}" for i in range(300)]
+    items = [rng.choices(words, k=rng.randint(12, 40)) for _ in range(20)]
+    items.append([f"third{i}" for i in range(18)])
+    docs = [[w if i % 3 < 2 else "changed" for i, w in enumerate(items[-1])], [x for w in items[0] for x in (w, "added")]]
+    for _ in range(300):
+        share, copy = rng.random() * 0.6, []
+        for word in rng.choice(items):
+            edit = rng.random() < share
+            copy += [word] if not edit else rng.choice([[], [rng.choice(words)], [word, rng.choice(words)]])
+        docs.append(rng.choices(words, k=rng.randint(0, 30)) + copy + rng.choices(words, k=rng.randint(0, 30)))
+    number = {w: i + 1 for i, w in enumerate({w for x in docs + items for w in x})}
+    rows = lambda lists: np.array([[number[w] for w in x] + [0] * (max(map(len, lists)) - len(x)) for x in lists], np.uint64)
+    expected = {}
+    for i, item in enumerate(items):
+        scores = smith_waterman(rows(docs), np.repeat(rows([item]), len(docs), 0)) / (2 * len(item))
+        expected |= {(d, i): s for d, s in enumerate(scores.tolist()) if s >= 0.5}
+    frame = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id): r.score for r in find_contamination(frame, benchmark).collect()} == expected
+    assert (0, 20) in expected and len(expected) > 150
