@@ -72,12 +72,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     host, path = host_and_path(F.col("url"))
     pages = pages.select("page_id", host.alias("host"), path.alias("path"))
     rules = rules.select("verdict", "host", "path")
-    entries, lengths = rules.agg(F.count("*"), F.sort_array(F.collect_set(F.length("path")))).first()
+    dots = lambda host: F.length(host) - F.length(F.replace(host, F.lit("."), F.lit("")))
+    entries, lengths, depths = rules.agg(F.count("*"), F.sort_array(F.collect_set(F.length("path"))), F.sort_array(F.collect_set(dots(F.col("host"))))).first()
     blocks = min(MOST_BLOCKS, max(1, entries // 4))  # 16 bits for an entry
     listed = rules.groupBy(_block(F.col("host"), F.col("path"), blocks).alias("block")).agg(F.bit_or(_bits(F.col("host"), F.col("path"))).alias("filter"))
 
-    labels = F.split("host", r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    # Only parents with as many labels as some entry's host can fit, so a host of many labels costs no more than others.
+    fitting_depths = F.filter(F.lit(depths or [0]), lambda n: n <= dots(F.col("host")))
+    parents = F.transform(fitting_depths, lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), (-1 - n).cast("int")))
     starts = F.transform(F.filter(F.lit(lengths or [0]), lambda n: n <= F.length("path")), lambda n: F.substr(F.col("path"), F.lit(1), n))
     candidates = (
         pages.select("host", "path").distinct()

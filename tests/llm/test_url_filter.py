@@ -1,5 +1,7 @@
 """URL verdicts against the reference SQL and on made-up odd URLs."""
 
+import time
+
 import duckdb
 
 from inkwell.llm.url_filter import JUDGED_PAGES_SQL, RULES_SQL, judge_urls, judged_pages
@@ -33,3 +35,13 @@ def test_long_list_and_no_list(spark):
     assert {r.verdict: r["count"] for r in got} == {"block": 5000, "allow": 3000}
     assert judge_urls(pages, listed.limit(0)).filter("verdict = 'allow' AND rule IS NULL").count() == 8000
     assert judge_urls(pages.limit(0), listed).collect() == []
+
+
+def test_very_long_hosts_and_paths(spark):
+    """A made-up host of many labels takes no noticeable time and is still judged by its last ones."""
+    host = "a." * 40_000
+    pages = [(1, f"http://{host}example.org/es/x"), (2, f"http://{host}com/{'p/' * 50_000}"), (3, "http://" + "." * 50_000), (4, "http://org/x"), (5, "http://xorg/x")]
+    began = time.time()
+    got = {r.page_id: (r.rule, r.verdict) for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string"), spark.sql(RULES_SQL)).collect()}
+    assert got == {1: ("example.org/es/", "block"), 2: (None, "allow"), 3: (None, "allow"), 4: ("org/", "allow"), 5: (None, "allow")}
+    assert time.time() - began < 60
