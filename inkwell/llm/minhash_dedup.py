@@ -198,11 +198,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     )
     usable = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     nodes = usable.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    bands = usable.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    # Documents with equal sets are one node from here on: a text with many copies costs no more than another.
+    distinct = materialize(usable.select("node", "n_shingles", "parts", "bands", "signature").dropDuplicates(["node"]), "near_duplicates")
+    bands = distinct.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = bands.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low != high")
     crowded = materialize(bands.join(buckets, "bucket", "left_semi"), "near_duplicates")
     signatures = materialize(
-        usable.join(crowded.select("node").distinct(), "node", "left_semi").select("node", "parts", "signature").dropDuplicates(["node"]), "near_duplicates"
+        distinct.join(crowded.select("node").distinct(), "node", "left_semi").select("node", "parts", "signature"), "near_duplicates"
     )
     named = nodes.join(signatures.select("node"), "node", "left_semi")
     texts = materialize(docs.join(named, "doc_id").select("node", "text").mapInArrow(_own_text(shingle), "node long, text string").dropDuplicates(["node"]), "near_duplicates")
