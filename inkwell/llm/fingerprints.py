@@ -118,7 +118,7 @@ def fingerprint_texts(texts: pa.Array) -> list[str]:
     """The fingerprint of each text."""
     data, offsets = flat_texts(texts)
     found = []
-    for first, last in slabs(offsets, 1 << 20):
+    for first, last in slabs(offsets, 1 << 18):
         own = offsets[first : last + 1]
         for heads, blocks in blocks_of(data[own[0] : own[-1]], own - own[0]):
             packed = len(heads).to_bytes(4, "little") + heads.astype("<u8").tobytes() + blocks.tobytes()

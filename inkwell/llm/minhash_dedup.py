@@ -49,7 +49,7 @@ _FACTORS, _SHIFTS = (_constants[0] | np.uint32(1))[:, None], _constants[1][:, No
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For slabs of documents: their different shingles as sorted hashes end to end, and ``n + 1`` offsets."""
     data, offsets = flat_texts(texts)
-    for first, last in slabs(offsets, 1 << 20, 1 << _SLAB_BITS):
+    for first, last in slabs(offsets, 1 << 18, 1 << _SLAB_BITS):
         text = LOWER[data[offsets[first] : offsets[last]]]
         words, _, _, places = word_hashes(text, offsets[first : last + 1] - offsets[first])
         counts = np.diff(places)
