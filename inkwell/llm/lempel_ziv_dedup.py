@@ -1,8 +1,8 @@
 """Remove passages that earlier documents already have, as stretches of words copied from them.
 
-Every window of words is looked up by its hash.  A *factor* is a stretch of windows that also stands in
-one piece in an earlier document.  Only factors of at least ``window`` words count.  A word goes
-if it lies in such a factor; all blocks are judged on the input, not on what is left of it.
+Texts are parsed relative to blocks of reference text: each *factor* is copied word by word from an earlier
+document, as far as the copy goes.  Only factors of at least ``window`` words count.  A word goes if it lies in
+such a factor; all blocks are judged on the input, not on what is left of it.
 
 Edge cases: a null or blank text has no words and stays; a document without ``doc_id`` is compared with
 nothing and stays whole; rows with the same ``doc_id`` do not remove each other's text.
@@ -20,34 +20,56 @@ from inkwell.llm.windows import WindowSpec, kept_pieces, mark_repeats, ragged
 from inkwell.session import read_table
 
 
-def factors(words: np.ndarray, starts: np.ndarray, docs: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Describe the text as copies of the earliest document that has each window.
+def factors(words: np.ndarray, ends: np.ndarray, docs: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parse stretches of text greedily into copies from documents before their own.
 
-    ``starts`` are the positions where a window may begin, ``docs`` the document of each.  Every
-    window is looked up by its hash, so no repeat that straddles two factors is missed; neighbouring
-    windows whose copies are neighbours too make one factor.
+    The stretches stand end to end in ``words`` and stop at ``ends``; ``docs`` has the document of each.  All of them
+    are the reference block, indexed by the first ``window`` words of a copy.  Each stretch has a cursor.  Where
+    an earlier document has the words at the cursor, the factor grows word by word until the texts differ or one of
+    them ends; else the cursor moves on by a word.  The next factor may begin inside the last one, at the first window
+    that leaves it, so no repeat across the border of two factors is missed.
 
-    Returns the index in ``starts`` where each factor begins, the position it copies and its document.
+    Returns where each factor begins, its length in words and the document it copies.
     """
-    grams = gram_hashes(words, window)[starts]
-    order = np.lexsort((starts, docs, grams))
-    ranked = grams[order]
-    heads = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
-    source = np.empty(len(starts), np.int64)
-    source[order] = np.repeat(order[heads], np.diff(heads, append=len(order)))
-    copied = starts[source]
-    begins = np.ones(len(starts), bool)
-    begins[1:] = (starts[1:] != starts[:-1] + 1) | (copied[1:] != copied[:-1] + 1)
-    begins = np.flatnonzero(begins)
-    return begins, copied[begins], docs[source[begins]]
+    sizes = np.diff(ends, prepend=0)
+    places = ragged(ends - sizes, np.maximum(sizes - window + 1, 0))
+    grams = gram_hashes(words, window)
+    owner = np.repeat(np.arange(len(ends)), sizes)
+    order = np.lexsort((docs[owner[places]], grams[places]))
+    keys = grams[places[order]]
+    heads = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    keys, first = keys[heads], places[order[heads]]
+
+    found = []
+    stretch, cursor = np.arange(len(ends)), ends - sizes
+    while True:
+        inside = cursor + window <= ends[stretch]
+        stretch, cursor = stretch[inside], cursor[inside]
+        if not len(stretch):
+            break
+        source = first[np.searchsorted(keys, grams[cursor])]
+        length = np.zeros(len(cursor), np.int64)
+        growing = np.flatnonzero(docs[owner[source]] < docs[stretch])
+        room = np.minimum(ends[stretch] - cursor, ends[owner[source]] - source)
+        while len(growing):
+            same = words[cursor[growing] + length[growing]] == words[source[growing] + length[growing]]
+            growing = growing[same]
+            length[growing] += 1
+            growing = growing[length[growing] < room[growing]]
+        long = length >= window
+        found.append((cursor[long], length[long], docs[owner[source[long]]]))
+        cursor = cursor + np.where(long, length - window + 1, 1)
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 3
 
 
 def first_documents(words: np.ndarray, counts: np.ndarray, docs: np.ndarray, window: int) -> np.ndarray:
-    """The first document of every ``window``-word passage of the blocks (see ``windows.Finder``)."""
+    """For every ``window``-word passage a document that has it: an earlier one if there is any, else its own."""
     sizes = counts + window - 1
-    starts = ragged(np.cumsum(sizes) - sizes, counts)
-    begins, _, sources = factors(words, starts, np.repeat(docs, counts), window)
-    return np.repeat(sources, np.diff(begins, append=len(starts)))
+    ends = np.cumsum(sizes)
+    begins, lengths, sources = factors(words, ends, docs, window)
+    answer = np.repeat(docs, sizes)
+    answer[ragged(begins, lengths - window + 1)] = np.repeat(sources, lengths - window + 1)
+    return answer[ragged(ends - sizes, counts)]
 
 
 def _report(docs: pa.Table, mask: np.ndarray) -> pa.Table:

@@ -79,6 +79,17 @@ def test_shards_agree_with_one_suffix_array():
     assert np.array_equal(whole, suffix_dedup.first_documents(text, counts, docs, 12, shard_bytes=400))
 
 
+def test_factors_copy_earlier_text_greedily():
+    """Made-up words: the second text copies two pieces of the first one."""
+    first, second = np.arange(1, 21), np.concatenate(([90], np.arange(3, 10), np.arange(12, 18), [91]))
+    words = np.concatenate((first, second)).astype(np.uint64)
+    begins, lengths, docs = lempel_ziv_dedup.factors(words, np.array([20, 35]), np.array([4, 9]), 4)
+    assert sorted(zip(begins.tolist(), lengths.tolist(), docs.tolist())) == [(21, 7, 4), (28, 6, 4)]
+    # The text with the higher number is the copy, wherever it stands.
+    begins, _, docs = lempel_ziv_dedup.factors(words, np.array([20, 35]), np.array([9, 4]), 4)
+    assert sorted(begins.tolist()) == [2, 11] and set(docs.tolist()) == {4}
+
+
 def test_suffix_array_and_common_prefixes():
     text = np.frombuffer(b"banana bandana banana", np.uint8)
     words = suffix_dedup._words(text)
