@@ -91,9 +91,36 @@ def fit_non_negative(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
     return weights
 
 
+def share_of_good(good: np.ndarray, unlabelled: np.ndarray, doubt: float = 0.1) -> float:
+    """The share of good texts among the unlabelled ones, from scores of both that no fit has seen.
+
+    Above any score, unlabelled texts are at least as frequent as that share of the good ones.  So the lowest ratio of
+    the two frequencies bounds it, and meets it where only good texts score.  ``doubt`` is the chance that the
+    margin for small samples, which keeps the choice away from the few highest scores, does not hold.
+    """
+    steps = np.sort(good)
+    of_good = np.arange(len(steps), 0, -1) / len(steps)
+    of_all = 1 - np.searchsorted(np.sort(unlabelled), steps) / len(unlabelled)
+    margin = np.sqrt(np.log(4 / doubt) / 2) * (len(good) ** -0.5 + len(unlabelled) ** -0.5)
+    best = np.argmin((of_all + margin) / of_good)
+    return float(of_all[best] / of_good[best])
+
+
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray, good_half: np.ndarray, unlabelled_half: np.ndarray) -> float:
+    """The share of good texts: fit on each half of the texts, and compare the scores of the other half."""
+    found = []
+    for half in (False, True):
+        seen, fresh = (good[good_half == half], unlabelled[unlabelled_half == half]), (good[good_half != half], unlabelled[unlabelled_half != half])
+        if all(len(x) for x in (*seen, *fresh)):
+            weights = fit_non_negative(*seen, 0.5, steps=1000)
+            found.append(share_of_good(*(x @ weights[:-1] for x in fresh)))
+    return float(np.mean(found)) if found else 0.5
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch["good"], pa.array([x.tobytes() for x in form_features(batch["text"])], pa.binary())], ["good", "features"])
+        features = pa.array([x.tobytes() for x in form_features(batch["text"])], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["good"], batch["half"], features], ["good", "half", "features"])
 
 
 @dataclass(frozen=True)
@@ -113,21 +140,24 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 8_000, prior: fl
     """A model fitted on ``docs`` and the good ones among ``labels``.
 
     At most ``most`` good texts and as many of all texts are used, chosen by a hash of ``doc_id``.
-    ``prior`` is the share of good texts; if not given, it is estimated as the share of good marks.
+    ``prior`` is the share of good texts; if not given, it is estimated from these two samples.
     """
-    labels = labels.filter("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality")
     ids = docs.select("doc_id").filter("doc_id IS NOT NULL")
-    known = labels.join(ids, "doc_id", "left_semi")
-    if prior is None:
-        prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
+    known = labels.filter("quality = 1").select("doc_id").join(ids, "doc_id", "left_semi")
     first = lambda df, salt: df.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(salt)), "doc_id").limit(most)
-    chosen = first(known.filter("quality = 1"), 1).withColumn("good", F.lit(True)).unionByName(first(ids, 2).withColumn("good", F.lit(False)))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("good", "text").mapInArrow(_features, "good boolean, features binary").collect()
+    chosen = first(known, 1).withColumn("good", F.lit(True)).unionByName(first(ids, 2).withColumn("good", F.lit(False)))
+    half = (F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(2)) == 1).alias("half")
+    picked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("good", half, "text")
+    rows = picked.mapInArrow(_features, "good boolean, half boolean, features binary").collect()
     sets = [np.array([np.frombuffer(r.features, np.float32) for r in rows if r.good == good]) for good in (True, False)]
+    halves = [np.array([r.half for r in rows if r.good == good], bool) for good in (True, False)]
     if not len(sets[0]) or not len(sets[1]):
         return QualityModel(np.zeros(N_FEATURES + 1), np.zeros(N_FEATURES, np.float32), np.ones(N_FEATURES, np.float32))
     center, scale = sets[1].mean(axis=0), np.maximum(sets[1].std(axis=0), 0.01)
-    return QualityModel(fit_non_negative(*((x - center) / scale for x in sets), min(max(prior, 0.01), 0.99)), center, scale)
+    sets = [(x - center) / scale for x in sets]
+    if prior is None:
+        prior = estimate_prior(*sets, *halves)
+    return QualityModel(fit_non_negative(*sets, min(max(prior, 0.01), 0.99)), center, scale)
 
 
 def score_quality(docs: DataFrame, learn_from: DataFrame, labels: DataFrame, **settings) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from inkwell.llm.quality import document_quality, fit_non_negative, score_quality
+from inkwell.llm.quality import document_quality, fit_non_negative, score_quality, share_of_good
 from inkwell.llm.toxicity import document_toxicity, score_toxicity, text_features, triple_vectors, word_scores, words_of
 
 
@@ -55,6 +55,23 @@ def test_risk_learns_without_bad_examples():
     assert (good @ weights[:-1] + weights[-1] > 0).mean() > 0.95 and (bad @ weights[:-1] + weights[-1] < 0).mean() > 0.9
 
 
+def test_prior_needs_no_bad_labels(spark, root):
+    """Without any label for a bad text, most bad texts still fail and good ones pass."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    truth = {r.doc_id: r.quality for r in labels.collect()}
+    rows = [r for r in score_quality(docs, docs, labels.filter("quality = 1")).collect() if truth.get(r.doc_id) is not None]
+    passed = lambda quality: np.mean([r.score >= 0.5 for r in rows if truth[r.doc_id] == quality])
+    assert passed(1) >= 0.97 and passed(0) <= 0.1
+
+
+@pytest.mark.parametrize("share", [0.2, 0.6, 0.95])
+def test_share_of_good_from_scores(share):
+    rng = np.random.default_rng(0)
+    mixed = np.where(rng.random(4000) < share, rng.normal(3, 1, 4000), rng.normal(-3, 1, 4000))
+    assert abs(share_of_good(rng.normal(3, 1, 2000), mixed) - share) < 0.05
+
+
 def test_equal_words_of_neighbouring_texts_all_count():
     """Texts of one bad word each, and one that repeats it, score the same wherever they stand."""
     scores = np.array([1.5, 1.5, 1.5, 1.5, -0.9, 1.5])
