@@ -30,6 +30,18 @@ def named_samples(spark: SparkSession, root: str, pixels: int | None = None) ->
     return df.withColumn("features", scale_pixels(F.col("features")))
 
 
+def pixel_samples(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Kept 20x20 samples, written once below ``out`` so that each pass of a learner reads parsed rows.
+
+    Samples of another size are in the same table, with their ``reason``, under ``<out>/samples/fits=false``.
+    """
+    size = F.size("features")
+    reason = F.when(size != PIXELS, F.concat(size, F.lit(f" pixels instead of {PIXELS}")))
+    rows = samples(spark, root).withColumn("reason", reason).withColumn("fits", F.col("reason").isNull())
+    rows.write.mode("overwrite").partitionBy("fits").parquet(f"{out}/samples")
+    return spark.read.schema(rows.schema).parquet(f"{out}/samples").filter("fits").drop("reason", "fits")
+
+
 def training(df: DataFrame) -> DataFrame:
     return df.filter(F.col("file").startswith("train/"))
 

@@ -53,11 +53,14 @@ def test_roc_area_of_one_class_is_null(spark, tmp_path):
     assert evaluation.area_under_roc_binned(spark, root).first()[0] is None
 
 
-def test_csv_keeps_outer_spaces(spark, tmp_path):
-    bids = spark.createDataFrame([("1", 1.0, 2.0, " amy ", 3, 4.0, 5.0)], auctions.BID_SCHEMA)
+def test_csv_keeps_every_text(spark, tmp_path):
+    """Made-up bidders that plain CSV would change."""
+    names = [" amy ", "", None, "a\nb", "a\r\nb", "\r", 'say "hi"', "back\\", '\\"', "a,b", '"', "#x"]
+    bids = spark.createDataFrame([(str(i), 1.0, 2.0, name, None if i % 2 else 3, 4.0, 5.0) for i, name in enumerate(names)], auctions.BID_SCHEMA)
     bids.write.parquet(f"{tmp_path}/auction_bids.parquet")
     for load in (auctions.auction_csv_typed_load, auctions.auction_csv_inferred_load):
-        assert load(spark, str(tmp_path)).first().bidder == " amy "
+        got = {int(r.auctionid): r.bidder for r in load(spark, str(tmp_path)).collect()}
+        assert got == dict(enumerate(names))
 
 
 def test_family_read_opens_its_own_folder_only(spark, tmp_path):
