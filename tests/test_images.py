@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from inkwell.functions.binary import unsigned_bytes
 from inkwell.plans import images as I
 from inkwell.sources.bitmaps import decode_bmp_bytes, encode_bmp_bytes
 from inkwell.sources.idx import read_images, read_labels
@@ -109,3 +110,16 @@ def test_filing_by_label_keeps_first_run_and_is_idempotent(spark, tmp_path):
     before = images.count()
     file_by_label(spark, images.withColumn("path", F.lit("p")), store)
     assert spark.read.parquet(store).count() == before
+
+
+def _python_steps(df) -> int:
+    """Steps of the plan that send rows to Python workers."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return sum(plan.count(step) for step in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow"))
+
+
+def test_every_byte_is_an_unsigned_number(spark):
+    values = [bytes(range(256)), b"", b"\x00", None]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(values)], "i int, content binary").select("i", unsigned_bytes(F.col("content")).alias("n"))
+    assert [r.n for r in df.orderBy("i").collect()] == [None if x is None else list(x) for x in values]
+    assert _python_steps(df) == 0
