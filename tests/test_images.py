@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from inkwell.functions.binary import unsigned_bytes
 from inkwell.plans import images as I
-from inkwell.sources.bitmaps import decode_bmp_bytes, encode_bmp_bytes
+from inkwell.sources.bitmaps import decode_bitmaps, decode_bmp_bytes, encode_bmp_bytes
 from inkwell.sources.idx import read_images, read_labels
 from tests.compare import assert_matches_sql
 
@@ -118,6 +118,29 @@ def _python_steps(df) -> int:
     return sum(plan.count(step) for step in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow"))
 
 
+def test_listed_bitmaps_decode_without_python_workers(spark):
+    rng = np.random.default_rng(5)
+    whole = encode_bmp_bytes(rng.integers(0, 256, size=30).tolist(), 6, 5)
+
+    def changed(at, form, value):
+        return whole[:at] + struct.pack(form, value) + whole[at + struct.calcsize(form):]
+
+    # Made-up files: whole, top row first, broken headers, claimed sides beyond 64 bits, cut short, and an old header.
+    old = struct.pack("<2sIHHIIHHHH", b"BM", 0, 0, 0, 26, 12, 3, 2, 1, 8) + bytes([1, 2, 3, 0, 250, 251, 252, 0])
+    files = [whole, changed(22, "<i", -5), changed(28, "<H", 24), changed(28, "<H", 4), changed(28, "<H", 0), changed(30, "<I", 1),
+             changed(18, "<i", -6), changed(18, "<i", 2**31 - 1), changed(22, "<i", -2**31), changed(22, "<i", 0), changed(10, "<I", 2**32 - 1),
+             changed(14, "<I", 13), whole[:-1], whole[:33], whole[:25], whole[:2], b"", b"not a bitmap, but a text of some length", None, old, old[:-1]]
+    huge = changed(18, "<i", 2**31 - 1)
+    files.append(huge[:22] + struct.pack("<iHH", 2**31 - 1, 1, 65535) + huge[30:])
+    rows = decode_bitmaps(spark.createDataFrame([(f"{i}.bmp", x) for i, x in enumerate(files)], "path string, content binary"))
+    found = {int(r.name): r for r in rows.collect()}
+    for i, data in enumerate(files):
+        *sides, pixels = decode_bmp_bytes(data)
+        assert [found[i].width, found[i].height, found[i].depth] == sides, i
+        assert found[i].pixels == (None if pixels is None else pixels.tolist()), i
+    assert _python_steps(rows) == 0
+
+
 def test_every_byte_is_an_unsigned_number(spark):
     values = [bytes(range(256)), b"", b"\x00", None]
     df = spark.createDataFrame([(i, x) for i, x in enumerate(values)], "i int, content binary").select("i", unsigned_bytes(F.col("content")).alias("n"))
