@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkwell.functions.binary import unsigned_bytes
+from inkwell.functions.projection import ink_counts, ink_profile
 from inkwell.plans import images as I
 from inkwell.sources.bitmaps import decode_bitmaps, decode_bmp_bytes, encode_bmp_bytes
 from inkwell.sources.idx import read_images, read_labels
@@ -146,3 +147,13 @@ def test_every_byte_is_an_unsigned_number(spark):
     df = spark.createDataFrame([(i, x) for i, x in enumerate(values)], "i int, content binary").select("i", unsigned_bytes(F.col("content")).alias("n"))
     assert [r.n for r in df.orderBy("i").collect()] == [None if x is None else list(x) for x in values]
     assert _python_steps(df) == 0
+
+
+def test_ink_is_counted_without_python_workers(spark):
+    images = [([0, 1, 0, 5, 0, 0], 3, 2), ([0, 0, 0, 0], 2, 2), ([7], 1, 1), ([1, 2, 3], 2, 2), ([], 0, 0), (None, 2, 2), ([1, 1], None, 2)]
+    df = spark.createDataFrame([(i, *x) for i, x in enumerate(images)], "i int, pixels array<int>, width int, height int")
+    cols, rows = ink_counts(F.col("pixels"), F.col("width"), F.col("height"))
+    made = df.select("i", cols.alias("cols"), rows.alias("rows"), ink_profile(F.col("pixels"), F.col("width"), F.col("height")).alias("profile"))
+    found = [tuple(r)[1:] for r in made.orderBy("i").collect()]
+    assert found == [([1, 1, 0], [1, 1], [1.0, 1.0, 0.0, 1.0, 1.0]), ([0, 0], [0, 0], [0.0] * 4), ([1], [1], [1.0, 1.0]), *[(None, None, None)] * 4]
+    assert _python_steps(made) == 0
