@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from inkwell.functions.binary import unsigned_bytes
 from inkwell.functions.projection import ink_counts, ink_profile
 from inkwell.plans import images as I
+from inkwell.sinks.files import write_files
 from inkwell.sources.bitmaps import decode_bitmaps, decode_bmp_bytes, encode_bmp_bytes
 from inkwell.sources.idx import read_images, read_labels
 from tests.compare import assert_matches_sql
@@ -157,3 +158,12 @@ def test_ink_is_counted_without_python_workers(spark):
     found = [tuple(r)[1:] for r in made.orderBy("i").collect()]
     assert found == [([1, 1, 0], [1, 1], [1.0, 1.0, 0.0, 1.0, 1.0]), ([0, 0], [0, 0], [0.0] * 4), ([1], [1], [1.0, 1.0]), *[(None, None, None)] * 4]
     assert _python_steps(made) == 0
+
+
+def test_file_contents_are_not_copied_into_data_frames(spark, tmp_path):
+    contents = {"a/one": b"\x00\xff", "two": b""}
+    rows = spark.createDataFrame([(n, bytearray(c)) for n, c in contents.items()], "name string, content binary")
+    written = write_files(rows, "name", "content", f"{tmp_path}/out")
+    assert {r.name: (r.path, r.bytes) for r in written.collect()} == {n: (f"{tmp_path}/out/{n}", len(c)) for n, c in contents.items()}
+    assert {n: (tmp_path / "out" / n).read_bytes() for n in contents} == contents
+    assert "MapInPandas" not in written._jdf.queryExecution().optimizedPlan().toString()
